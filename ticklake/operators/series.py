@@ -1,14 +1,16 @@
-"""Neighbour lookups along a keyed time series.
+"""Previous-row lookups along a keyed time series.
 
 Spark's ``lag`` over a window partitioned by the series key sends a whole
 series to one task.  Here the window is partitioned by (key, time bucket) and
-only the first row of each bucket needs the previous bucket's last time,
-taken from a small per-bucket table whose size depends on the time span, not
-on the number of rows.
+only the first row of each bucket needs the previous bucket's last row, taken
+from a small per-bucket table whose size depends on the time span covered,
+not on the number of rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,31 +23,60 @@ def with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(F.col(time_col), bucket_seconds))
 
 
-def with_previous_time(
+def with_previous_row(
     df: DataFrame,
     key: str,
     time_col: str,
+    carry: Sequence[str],
     out_col: str,
     bucket_summary_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the latest ``time_col`` of the same key strictly before the row's.
+    """Add ``out_col``: a struct of ``time_col`` and ``carry`` from the previous row of the key.
 
+    "Previous" is the row with the latest time strictly before the row's.
     ``df`` must carry the bucket column and hold unique times per key.  The
-    per-bucket last times may be taken from ``bucket_summary_source`` (for
-    example the same rows before deduplication, which have the same maxima)
-    so the rows are not ranked twice.
+    per-bucket last rows may come from ``bucket_summary_source`` when it has
+    the same last rows per bucket (for example the rows before dropping
+    duplicates), so the rows are not ranked twice.
     """
+    fields = [time_col, *carry]
+    row = F.struct(*[F.col(c) for c in fields])
     local = df.withColumn(
-        "__prev_local", F.lag(time_col).over(Window.partitionBy(key, BUCKET).orderBy(time_col))
+        "__prev_local", F.lag(row).over(Window.partitionBy(key, BUCKET).orderBy(time_col))
     )
     source = df if bucket_summary_source is None else bucket_summary_source
-    ends = source.groupBy(key, BUCKET).agg(F.max(time_col).alias("__bucket_last"))
+    ends = source.groupBy(key, BUCKET).agg(F.max_by(F.struct(*[F.col(c) for c in fields]), F.col(time_col)).alias("__last"))
     ends = ends.select(
         key,
         BUCKET,
-        F.lag("__bucket_last").over(Window.partitionBy(key).orderBy(BUCKET)).alias("__prev_bucket_last"),
+        F.lag("__last").over(Window.partitionBy(key).orderBy(BUCKET)).alias("__prev_bucket_last"),
     )
     joined = local.join(ends, [key, BUCKET], "left")
     return joined.withColumn(out_col, F.coalesce("__prev_local", "__prev_bucket_last")).drop(
         "__prev_local", "__prev_bucket_last"
     )
+
+
+def with_previous_time(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    out_col: str,
+    bucket_summary_source: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``out_col``: the latest ``time_col`` of the same key strictly before the row's."""
+    out = with_previous_row(df, key, time_col, [], "__prev_row", bucket_summary_source)
+    return out.withColumn(out_col, F.col("__prev_row").getField(time_col)).drop("__prev_row")
+
+
+def previous_in_series(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    carry: Sequence[str],
+    out_col: str,
+    bucket_seconds: int,
+) -> DataFrame:
+    """``with_previous_row`` for any DataFrame: buckets and shuffles it first."""
+    bucketed = with_bucket(df, time_col, bucket_seconds).repartition(key, BUCKET)
+    return with_previous_row(bucketed, key, time_col, carry, out_col).drop(BUCKET)
