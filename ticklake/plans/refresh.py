@@ -117,18 +117,26 @@ def refresh_full(
     """
     _write(silver_prices(stage_ticks(bronze)), root, SILVER)
     silver = spark.read.parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
-    report = store.materialise(quality.quality_report(silver, gold.price_alerts(silver), tracked))
-    report.write.mode("overwrite").parquet(table_path(root, QUALITY))
+    checks = quality.silver_checks(silver, tracked).collect()
     rows = [(SILVER, "written", silver.count())]
-    silver_failed = quality.failed_checks(report.collect(), SILVER)
-    if mode == "stop" and silver_failed:
+    if mode == "stop" and quality.failed_checks(checks):
         rows += [(name, "skipped", None) for name in TABLES[1:]]
     else:
         counts = build_gold_tables(spark, silver, root)
         rows += [(name, "written", counts[name]) for name in TABLES[1:]]
+    _store_report(spark, root, checks)
     return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
+def _store_report(spark: SparkSession, root: str, silver_rows: list) -> None:
+    """Keep the seven check results of a refresh beside the tables."""
+    alerts = store.try_read(spark, table_path(root, ALERTS))
+    if alerts is None:
+        alerts = spark.createDataFrame([], "alert_type string")
+    report = spark.createDataFrame(silver_rows, quality.silver_checks_schema()).unionByName(quality.alert_checks(alerts))
+    report.write.mode("overwrite").parquet(table_path(root, QUALITY))
+
+
 # --- incremental ---------------------------------------------------------------
 
 
@@ -206,23 +214,29 @@ def _refresh_vwap(spark: SparkSession, root: str, silver: DataFrame, changed: Da
 def refresh_incremental(
     spark: SparkSession,
     new_bronze: DataFrame,
-    tracked: DataFrame,
+    tracked: DataFrame | None,
     root: str,
     mode: str = "report_only",
+    gold_tables: Sequence[str] = (CANDLES, ALERTS, COMPARISON, VWAP),
+    count: bool = True,
 ) -> dict[str, int]:
-    """Bring every table up to date with ``new_bronze``; returns row counts after the run."""
+    """Bring silver and ``gold_tables`` up to date with ``new_bronze``.
+
+    Returns row counts after the run (empty when ``count`` is false).  Without
+    a tracked-pair table the checks are not run.
+    """
     staged = store.materialise(stage_ticks(new_bronze))
     if staged.limit(1).count() > 0:
         changed = store.materialise(_merge_silver(spark, root, staged))
         silver = spark.read.parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
-        report = store.materialise(quality.quality_report(silver, gold.price_alerts(silver), tracked))
-        report.write.mode("overwrite").parquet(table_path(root, QUALITY))
-        if mode == "report_only" or not quality.failed_checks(report.collect(), SILVER):
-            _refresh_candles(spark, root, silver, changed)
-            _refresh_alerts(spark, root, silver, changed)
-            _refresh_comparison(spark, root, silver, changed)
-            _refresh_vwap(spark, root, silver, changed)
-    return table_counts(spark, root)
+        checks = quality.silver_checks(silver, tracked).collect() if tracked is not None else []
+        if mode == "report_only" or not quality.failed_checks(checks):
+            steps = {CANDLES: _refresh_candles, ALERTS: _refresh_alerts, COMPARISON: _refresh_comparison, VWAP: _refresh_vwap}
+            for name in gold_tables:
+                steps[name](spark, root, silver, changed)
+        if tracked is not None:
+            _store_report(spark, root, checks)
+    return table_counts(spark, root) if count else {}
 
 
 def table_counts(spark: SparkSession, root: str, names: Sequence[str] = TABLES) -> dict[str, int]:
