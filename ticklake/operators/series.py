@@ -45,7 +45,11 @@ def with_previous_row(
         "__prev_local", F.lag(row).over(Window.partitionBy(key, BUCKET).orderBy(time_col))
     )
     source = df if bucket_summary_source is None else bucket_summary_source
-    ends = source.groupBy(key, BUCKET).agg(F.max_by(F.struct(*[F.col(c) for c in fields]), F.col(time_col)).alias("__last"))
+    if carry:
+        last = F.max_by(F.struct(*[F.col(c) for c in fields]), F.col(time_col))
+    else:
+        last = F.struct(F.max(time_col).alias(time_col))
+    ends = source.groupBy(key, BUCKET).agg(last.alias("__last"))
     ends = ends.select(
         key,
         BUCKET,

@@ -51,11 +51,10 @@ def _finish(df: DataFrame) -> DataFrame:
 def silver_prices(staged: DataFrame, bucket_seconds: int = SILVER_BUCKET_SECONDS) -> DataFrame:
     """Deduplicated ticks with gaps, from staged rows.
 
-    One shuffle on (pair, hour bucket) serves both the duplicate ranking and
-    the previous-tick window; the per-bucket last times come from the same
-    shuffled rows, before ranking.
+    One shuffle on (pair, hour bucket) serves the duplicate ranking, the
+    previous-tick window and the per-bucket last times.
     """
     ticks = with_bucket(silver_columns(staged), "ingested_at", bucket_seconds).repartition("pair", BUCKET)
     deduped = keep_greatest(ticks, ["pair", BUCKET, "ingested_at"], VALUE_COLUMNS)
-    gaps = with_previous_time(deduped, "pair", "ingested_at", "previous_ingested_at", bucket_summary_source=ticks)
+    gaps = with_previous_time(deduped, "pair", "ingested_at", "previous_ingested_at")
     return _finish(gaps)

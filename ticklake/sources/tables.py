@@ -9,6 +9,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow scan at least one partition per core.
+
+    A table stored as one large row group is read by a single task, which
+    then parses every payload alone.  When the scan has fewer splits than the
+    cluster has cores, rows are dealt round-robin over that many partitions;
+    a wide scan (many files, as in production) is left as it is, so no
+    shuffle is added where the read is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table, e.g. ``bronze_raw`` or ``tracked_pairs``, by name."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
