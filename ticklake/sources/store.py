@@ -120,7 +120,7 @@ def upsert(
         return updates
     dates = [r[0] for r in updates.select(partition_col).distinct().collect()]
     stored = current.filter(F.col(partition_col).isin(dates))
-    kept = stored.join(updates.select(*keys), list(keys), "left_anti")
+    kept = stored.join(updates.select(*keys), list(keys), "left_anti").select(*stored.columns)
     merged = materialise(kept.unionByName(updates.select(*stored.columns)))
     replace_partitions(spark, path, merged, dates, partition_col, cluster_by, order_by)
     return updates
@@ -150,6 +150,10 @@ def replace_range(
         write_table(rows, path, partition_col, cluster_by, order_by)
         return
     stored = current.filter(F.col(partition_col).isin(dates))
-    kept = stored.join(scope.select(*keys), list(keys), "left_anti").join(rows.select(*keys), list(keys), "left_anti")
+    kept = (
+        stored.join(scope.select(*keys), list(keys), "left_anti")
+        .join(rows.select(*keys), list(keys), "left_anti")
+        .select(*stored.columns)
+    )
     merged = materialise(kept.unionByName(rows.select(*stored.columns)))
     replace_partitions(spark, path, merged, dates, partition_col, cluster_by, order_by)
