@@ -153,6 +153,11 @@ def ticks_lost_by_strict_mark(spark: SparkSession, folder: str) -> DataFrame:
     return replay.ticks_lost_by_strict_mark(b, silver_ticks(spark, folder))
 
 
+def alerts_reference_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts as the scheduled refresh leaves them: 35-minute re-read, merge by key, per landing hour."""
+    return replay.reference_incremental_alerts(bronze(spark, folder))
+
+
 def backfill_gold_dates(spark: SparkSession, folder: str, dates: tuple[dt.date, ...] = (dt.date(2024, 5, 7),)) -> DataFrame:
     """Rebuild the gold tables for chosen dates from stored silver, replacing only those partitions."""
     from ticklake.plans.refresh import backfill_gold, build_gold_tables
