@@ -7,7 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.jobs.core import bronze, silver_ticks, staged_ticks
-from ticklake.jobs.sql_parts import SILVER_CTE, SILVER_FROM_SOURCE_CTE, STAGED_CTE, VALUE_ORDER_SQL, comparison_sql, with_ctes
+from ticklake.jobs.sql_parts import (
+    SILVER_CTE,
+    SILVER_FROM_SOURCE_CTE,
+    STAGED_CTE,
+    VALUE_ORDER_SQL,
+    alerts_sql,
+    candles_sql,
+    comparison_sql,
+    vwap_sql,
+    with_ctes,
+)
 from ticklake.plans import gold, incremental, replay
 from ticklake.schemas import SILVER_COLUMNS, STAGED_COLUMNS
 from ticklake.session import scratch_path, use_utc
@@ -158,6 +168,20 @@ def alerts_reference_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return replay.reference_incremental_alerts(bronze(spark, folder))
 
 
+_PRIOR_AS_SILVER = _PRIOR_CTE + ", psilver AS (SELECT " + ", ".join(SILVER_COLUMNS) + " FROM prior)"
+
+BACKFILL_GOLD_DATES_SQL = with_ctes(
+    _PRIOR_AS_SILVER, candles_sql("psilver", 30), alerts_sql("psilver"), comparison_sql("psilver"), vwap_sql("psilver")
+) + """
+SELECT * FROM (
+  SELECT 'gold_ohlc_interval' AS table_name, DATE '2024-05-07' AS event_date,
+    (SELECT count(*) FROM candles_out WHERE event_date = DATE '2024-05-07') AS row_count
+  UNION ALL SELECT 'gold_alerts', DATE '2024-05-07', (SELECT count(*) FROM alerts WHERE event_date = DATE '2024-05-07')
+  UNION ALL SELECT 'gold_correlation', DATE '2024-05-07', (SELECT count(*) FROM comparison WHERE event_date = DATE '2024-05-07')
+  UNION ALL SELECT 'gold_vwap_analysis', DATE '2024-05-07', (SELECT count(*) FROM vwap WHERE event_date = DATE '2024-05-07')
+)"""
+
+
 def backfill_gold_dates(spark: SparkSession, folder: str, dates: tuple[dt.date, ...] = (dt.date(2024, 5, 7),)) -> DataFrame:
     """Rebuild the gold tables for chosen dates from stored silver, replacing only those partitions."""
     from ticklake.plans.refresh import backfill_gold, build_gold_tables

@@ -36,8 +36,9 @@ def with_previous_row(
     "Previous" is the row with the latest time strictly before the row's.
     ``df`` must carry the bucket column and hold unique times per key.  The
     per-bucket last rows may come from ``bucket_summary_source`` when it has
-    the same last rows per bucket (for example the rows before dropping
-    duplicates), so the rows are not ranked twice.
+    the same last rows per bucket.  By default they come from ``df`` itself,
+    so both branches sit on one shuffle, which Spark reuses instead of
+    scanning the input twice.
     """
     fields = [time_col, *carry]
     row = F.struct(*[F.col(c) for c in fields])

@@ -143,7 +143,7 @@ def _store_report(spark: SparkSession, root: str, silver_rows: list) -> None:
 def _merge_silver(spark: SparkSession, root: str, staged_batch: DataFrame) -> DataFrame:
     """Upsert a staged batch into silver; returns the keys whose values may have changed."""
     path = table_path(root, SILVER)
-    batch = store.materialise(dedupe_ticks(silver_columns(staged_batch)))
+    batch = store.reuse(dedupe_ticks(silver_columns(staged_batch)))
     if not store.path_exists(spark, path):
         _write(silver_prices(staged_batch), root, SILVER)
         return batch.select("pair", "ingested_at", "event_date")
@@ -201,8 +201,7 @@ def _refresh_comparison(spark: SparkSession, root: str, silver: DataFrame, chang
         store.try_read(spark, table_path(root, COMPARISON)) is not None
     ):
         return
-    rows = store.materialise(gold.indexed_comparison(silver).select(*COMPARISON_COLUMNS))
-    _write(rows, root, COMPARISON)
+    _write(gold.indexed_comparison(silver).select(*COMPARISON_COLUMNS), root, COMPARISON)
 
 
 def _refresh_vwap(spark: SparkSession, root: str, silver: DataFrame, changed: DataFrame) -> None:
@@ -225,9 +224,9 @@ def refresh_incremental(
     Returns row counts after the run (empty when ``count`` is false).  Without
     a tracked-pair table the checks are not run.
     """
-    staged = store.materialise(stage_ticks(new_bronze))
-    if staged.limit(1).count() > 0:
-        changed = store.materialise(_merge_silver(spark, root, staged))
+    staged = store.reuse(stage_ticks(new_bronze))
+    if not staged.isEmpty():
+        changed = store.reuse(_merge_silver(spark, root, staged))
         silver = spark.read.parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
         checks = quality.silver_checks(silver, tracked).collect() if tracked is not None else []
         if mode == "report_only" or not quality.failed_checks(checks):
@@ -236,6 +235,8 @@ def refresh_incremental(
                 steps[name](spark, root, silver, changed)
         if tracked is not None:
             _store_report(spark, root, checks)
+        changed.unpersist()
+    staged.unpersist()
     return table_counts(spark, root) if count else {}
 
 

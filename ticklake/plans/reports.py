@@ -89,7 +89,7 @@ def feed_gap_report(silver: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
 def spread_profile_hourly(silver: DataFrame) -> DataFrame:
     """Per pair and UTC hour: ticks, mean and largest spread, mean spread relative to price."""
     s, p = F.col("bid_ask_spread"), F.col("price")
-    rel = F.when(s.isNotNull() & p.isNotNull() & (p != 0), s / p)
+    rel = F.when(s.isNotNull() & p.isNotNull() & (p != 0), F.try_divide(s, p))
     return (
         silver.withColumn("hour_start", floor_to_seconds(F.col("ingested_at"), 3600))
         .groupBy("pair", "hour_start")
@@ -117,7 +117,7 @@ def tick_gap_percentiles(silver: DataFrame) -> DataFrame:
 def spread_median_per_pair(silver: DataFrame) -> DataFrame:
     """Approximate median relative spread of each pair, to rank pairs by liquidity."""
     s, p = F.col("bid_ask_spread"), F.col("price")
-    rel = silver.filter(s.isNotNull() & p.isNotNull() & (p != 0)).withColumn("__rel", s / p)
+    rel = silver.filter(s.isNotNull() & p.isNotNull() & (p != 0)).withColumn("__rel", F.try_divide(s, p))
     return rel.groupBy("pair").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.percentile_approx("__rel", 0.5, PERCENTILE_ACCURACY).alias("median_spread"),
@@ -318,12 +318,15 @@ def candle_return_correlation(candles: DataFrame, anchor: str = "XBTUSD", min_wi
     base = returns.filter(F.col("pair") == anchor).select("window_start", F.col("__r").alias("__a"))
     others = returns.filter(F.col("pair") != anchor)
     joined = others.join(base, "window_start")
+    # Pearson's r as covariance over the product of standard deviations; a
+    # constant series has a zero deviation and gives null instead of an error.
     stats = joined.groupBy("pair").agg(
         F.count(F.lit(1)).alias("windows"),
-        F.corr("__r", "__a").alias("__c"),
-        F.var_pop("__r").alias("__vr"),
-        F.var_pop("__a").alias("__va"),
+        F.covar_pop("__r", "__a").alias("__cov"),
+        F.stddev_pop("__r").alias("__sr"),
+        F.stddev_pop("__a").alias("__sa"),
     )
-    c = F.when((F.col("__vr") > 0) & (F.col("__va") > 0) & ~F.isnan("__c"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("__c"))))
+    r = F.try_divide(F.col("__cov"), F.col("__sr") * F.col("__sa"))
+    c = F.when((F.col("__sr") > 0) & (F.col("__sa") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return stats.filter(F.col("windows") >= min_windows).select("pair", "windows", c.alias("correlation"))
 

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from ticklake.session import scratch_root
 
@@ -67,11 +68,20 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared checkpoint folder."""
+    """Cut lineage by a reliable checkpoint in the shared checkpoint folder.
+
+    Used for rows about to be written over the partitions they were read
+    from, so the write never depends on files it is replacing.
+    """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep rows that several steps read; lost blocks are recomputed from lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def replace_partitions(
     spark: SparkSession,
     path: str,
@@ -111,9 +121,9 @@ def upsert(
 
     Nothing is deleted.  Only partitions that receive rows are rewritten.
     The key must determine the partition (as a tick's time determines its
-    date).  Returns the materialised updates.
+    date).  Returns the updates, kept for reuse.
     """
-    updates = materialise(updates)
+    updates = reuse(updates)
     current = try_read(spark, path)
     if current is None:
         write_table(updates, path, partition_col, cluster_by, order_by)
@@ -123,6 +133,7 @@ def upsert(
     kept = stored.join(updates.select(*keys), list(keys), "left_anti").select(*stored.columns)
     merged = materialise(kept.unionByName(updates.select(*stored.columns)))
     replace_partitions(spark, path, merged, dates, partition_col, cluster_by, order_by)
+    updates.unpersist()
     return updates
 
 
@@ -142,8 +153,8 @@ def replace_range(
     rest of the table is untouched.  ``scope`` holds key columns and the
     partition column.
     """
-    rows = materialise(rows)
-    scope = materialise(scope.select(*keys, partition_col).distinct())
+    rows = reuse(rows)
+    scope = reuse(scope.select(*keys, partition_col).distinct())
     dates = sorted({r[0] for r in scope.select(partition_col).distinct().collect()} | {r[0] for r in rows.select(partition_col).distinct().collect()})
     current = try_read(spark, path)
     if current is None:
@@ -157,3 +168,5 @@ def replace_range(
     )
     merged = materialise(kept.unionByName(rows.select(*stored.columns)))
     replace_partitions(spark, path, merged, dates, partition_col, cluster_by, order_by)
+    rows.unpersist()
+    scope.unpersist()
