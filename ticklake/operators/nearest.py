@@ -10,9 +10,10 @@ winner is always one of two neighbours of the probe time ``t - lookback``:
 the latest candidate at or before it and the earliest one after it.  Both
 come out of one sorted pass: candidates and probes are unioned, partitioned by
 (key, time bucket) and scanned with a running ``last`` and a ``lead``, both
-skipping nulls.  A candidate is copied into every bucket up to that of its
-time plus the oldest allowed age, so each probe finds all its candidates in
-its own bucket.  No pairwise comparison is ever formed.
+skipping nulls.  A probe sits in the bucket of its tick, and a candidate at
+``x`` serves only ticks in [x + youngest age, x + oldest age], so it is
+copied into exactly the buckets of that range: each probe finds all its
+candidates in its own bucket.  No pairwise comparison is ever formed.
 """
 
 from __future__ import annotations
@@ -53,7 +54,9 @@ def nearest_earlier(
             F.lit(0).alias("__kind"),
             F.struct(t.alias("time"), F.col(value_col).alias("value")).alias("__ref"),
             F.lit(None).cast(ticks.select(F.struct(*own_cols)).schema[0].dataType).alias("__cur"),
-            F.explode(F.sequence(bucket_of(t, bucket_seconds), bucket_of(shift_minutes(t, oldest), bucket_seconds))).alias("__b"),
+            F.explode(
+                F.sequence(bucket_of(shift_minutes(t, youngest), bucket_seconds), bucket_of(shift_minutes(t, oldest), bucket_seconds))
+            ).alias("__b"),
         )
     )
     ref_type = cands.schema["__ref"].dataType
@@ -125,7 +128,9 @@ def lookback_candidates(
     )
     right = ticks.select(
         F.col(key).alias("__rkey"), t.alias("past_time"), F.col(value_col).alias("past_value"),
-        F.explode(F.sequence(bucket_of(t, bucket_seconds), bucket_of(shift_minutes(t, oldest), bucket_seconds))).alias("__rb"),
+        F.explode(
+            F.sequence(bucket_of(shift_minutes(t, youngest), bucket_seconds), bucket_of(shift_minutes(t, oldest), bucket_seconds))
+        ).alias("__rb"),
     )
     cond = (
         (F.col("__key") == F.col("__rkey"))
