@@ -281,3 +281,14 @@ def spread_median_per_pair(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_ticks_per_day_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per day and an approximate count of distinct tick keys."""
     return reports.distinct_ticks_per_day_approx(staged_ticks(spark, folder))
+
+
+CANDLE_VOLATILITY_DAILY_SQL = _CANDLES + """
+SELECT pair, event_date, count(*) AS candles,
+  CASE WHEN count(*) > 1 THEN stddev_samp(pct_change) END AS return_stddev, max(abs(pct_change)) AS max_abs_return
+FROM candles_out WHERE pct_change IS NOT NULL AND isfinite(pct_change) GROUP BY pair, event_date"""
+
+
+def candle_volatility_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair and day: how much the 30-minute candle returns moved."""
+    return reports.candle_volatility_daily(gold.ohlc_candles(silver_ticks(spark, folder), 30))

@@ -24,7 +24,8 @@ full build over the bronze rows seen so far.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,12 +97,24 @@ def build_gold_tables(spark: SparkSession, silver: DataFrame, root: str) -> dict
         COMPARISON: gold.indexed_comparison(silver),
         VWAP: gold.vwap_analysis(silver),
     }
-    for name, df in builds.items():
-        _write(df, root, name)
+    run_concurrently([lambda name=name, df=df: _write(df, root, name) for name, df in builds.items()])
     counts.update(table_counts(spark, root, list(builds)))
     return counts
 
 
+def run_concurrently(steps: Sequence[Callable[[], object]]) -> list:
+    """Run independent table builds as concurrent Spark jobs, one thread each.
+
+    The gold tables read silver and write separate folders, so their jobs
+    can share the cluster instead of queueing behind each other.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def refresh_full(
     spark: SparkSession,
     bronze: DataFrame,
@@ -143,7 +156,7 @@ def _store_report(spark: SparkSession, root: str, silver_rows: list) -> None:
 def _merge_silver(spark: SparkSession, root: str, staged_batch: DataFrame) -> DataFrame:
     """Upsert a staged batch into silver; returns the keys whose values may have changed."""
     path = table_path(root, SILVER)
-    batch = store.reuse(dedupe_ticks(silver_columns(staged_batch)))
+    batch = store.materialise(dedupe_ticks(silver_columns(staged_batch)))
     if not store.path_exists(spark, path):
         _write(silver_prices(staged_batch), root, SILVER)
         return batch.select("pair", "ingested_at", "event_date")
@@ -201,7 +214,8 @@ def _refresh_comparison(spark: SparkSession, root: str, silver: DataFrame, chang
         store.try_read(spark, table_path(root, COMPARISON)) is not None
     ):
         return
-    _write(gold.indexed_comparison(silver).select(*COMPARISON_COLUMNS), root, COMPARISON)
+    rows = store.materialise(gold.indexed_comparison(silver).select(*COMPARISON_COLUMNS))
+    _write(rows, root, COMPARISON)
 
 
 def _refresh_vwap(spark: SparkSession, root: str, silver: DataFrame, changed: DataFrame) -> None:
@@ -224,19 +238,16 @@ def refresh_incremental(
     Returns row counts after the run (empty when ``count`` is false).  Without
     a tracked-pair table the checks are not run.
     """
-    staged = store.reuse(stage_ticks(new_bronze))
+    staged = store.materialise(stage_ticks(new_bronze))
     if not staged.isEmpty():
-        changed = store.reuse(_merge_silver(spark, root, staged))
+        changed = store.materialise(_merge_silver(spark, root, staged))
         silver = spark.read.parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
         checks = quality.silver_checks(silver, tracked).collect() if tracked is not None else []
         if mode == "report_only" or not quality.failed_checks(checks):
             steps = {CANDLES: _refresh_candles, ALERTS: _refresh_alerts, COMPARISON: _refresh_comparison, VWAP: _refresh_vwap}
-            for name in gold_tables:
-                steps[name](spark, root, silver, changed)
+            run_concurrently([lambda f=steps[name]: f(spark, root, silver, changed) for name in gold_tables])
         if tracked is not None:
             _store_report(spark, root, checks)
-        changed.unpersist()
-    staged.unpersist()
     return table_counts(spark, root) if count else {}
 
 

@@ -330,3 +330,23 @@ def candle_return_correlation(candles: DataFrame, anchor: str = "XBTUSD", min_wi
     c = F.when((F.col("__sr") > 0) & (F.col("__sa") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return stats.filter(F.col("windows") >= min_windows).select("pair", "windows", c.alias("correlation"))
 
+
+
+def candle_volatility_daily(candles: DataFrame) -> DataFrame:
+    """Per pair and day: candles with a finite return, their sample deviation and the largest move.
+
+    A quick view of which pairs were restless on which days; one row per
+    pair and date with at least one finite return, the deviation null when
+    there is only one.
+    """
+    r = F.col("pct_change")
+    finite = r.isNotNull() & ~F.isnan(r) & (F.abs(r) != float("inf"))
+    return (
+        candles.filter(finite)
+        .groupBy("pair", "event_date")
+        .agg(
+            F.count(F.lit(1)).alias("candles"),
+            F.stddev_samp(r).alias("return_stddev"),
+            F.max(F.abs(r)).alias("max_abs_return"),
+        )
+    )
