@@ -168,7 +168,7 @@ def test_alert_cases(spark, earlier, current, expected):
 
 
 def test_alert_bucket_edges(spark):
-    # The reference tick lies in an earlier time bucket than the alerting tick.
+    # The tick compared against lies in an earlier time bucket than the alerting tick.
     rows = [(at(3, 59), 100.0), (at(4, 29), 103.0)]
     a = _one(gold.price_alerts(ticks(spark, rows), bucket_seconds=3600))
     assert (a.reference_price, a.actual_lookback_minutes) == (100.0, 30)

@@ -96,12 +96,12 @@ WITH complete AS (
   SELECT pair, ingestion_time, landed_at, data FROM bronze_raw
   WHERE pair IS NOT NULL AND data IS NOT NULL AND ingestion_time IS NOT NULL
 ),
-judged AS (
+shaped AS (
   SELECT *, CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN data END AS js,
     CASE WHEN NOT json_valid(data) THEN 'invalid_json' WHEN json_type(data) <> 'OBJECT' THEN 'not_object' END AS shape
   FROM complete
 ),
-flagged AS (SELECT *, {FIRST_BAD_FIELD_SQL} AS bad FROM judged)
+flagged AS (SELECT *, {FIRST_BAD_FIELD_SQL} AS bad FROM shaped)
 SELECT pair, timezone('UTC', ingestion_time) AS ingestion_time, timezone('UTC', landed_at) AS landed_at, data,
   coalesce(shape, 'bad_number') AS reason, CASE WHEN shape IS NULL THEN bad END AS field_name
 FROM flagged WHERE shape IS NOT NULL OR bad IS NOT NULL"""

@@ -51,7 +51,7 @@ def stage_ticks(bronze: DataFrame, strict: bool = False) -> DataFrame:
     Payload values may be JSON strings or numbers; one that is missing, null,
     an array or object, or not a valid number reads as null.  With
     ``strict=True`` a malformed payload or value fails the job instead, the
-    way a cast in the warehouse would, so nothing downstream is written.
+    way a strict cast would, so nothing downstream is written.
     """
     complete = drop_incomplete(bronze)
     parsed = parse_payload(F.col("data"))
