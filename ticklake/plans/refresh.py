@@ -252,10 +252,18 @@ def refresh_incremental(
 
 
 def table_counts(spark: SparkSession, root: str, names: Sequence[str] = TABLES) -> dict[str, int]:
-    counts = {}
+    """Row counts of the stored tables, all in one query."""
+    counts = {name: 0 for name in names}
+    parts = []
     for name in names:
         stored = store.try_read(spark, table_path(root, name))
-        counts[name] = 0 if stored is None else stored.count()
+        if stored is not None:
+            parts.append(stored.select(F.lit(name).alias("table_name")))
+    if parts:
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        counts.update({r[0]: r[1] for r in union.groupBy("table_name").count().collect()})
     return counts
 
 
