@@ -107,7 +107,7 @@ def append_comparison_rows(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_path(spark, "gold_correlation")
     rows = store.materialise(gold.indexed_comparison(silver_ticks(spark, folder)))
     for _ in range(2):
-        rows.write.mode("append").partitionBy("event_date").parquet(target)
+        store.append_rows(rows, target)
     return spark.read.parquet(target).select(*rows.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.timecols import floor_to_seconds, shift_minutes, utc_date
 from ticklake.operators.band import band_join
 from ticklake.operators.nearest import DEFAULT_BUCKET_SECONDS, nearest_earlier
+from ticklake.operators.rebase import ratio_to, rebase
 from ticklake.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, COMPARISON_COLUMNS, VWAP_COLUMNS
 
 
@@ -138,10 +139,6 @@ def select_series(ticks: DataFrame, pair: str, time_name: str, price_name: str)
     )
 
 
-def _indexed(value: Column, base: Column) -> Column:
-    return F.try_divide(value, F.when(base != 0, base)) * F.lit(100.0)
-
-
 def indexed_comparison(
     silver: DataFrame,
     left: str = "XBTUSD",
@@ -157,14 +154,14 @@ def indexed_comparison(
     lt = select_series(silver, left, "__lt", "btc_price")
     rt = select_series(silver, right, "__rt", "eth_price")
     matched = band_join(lt, rt, "__lt", "__rt", tolerance_seconds)
-    base_left = matched.select(F.min_by("btc_price", "__lt")).scalar()
-    base_right = matched.select(F.min_by("eth_price", "__rt")).scalar()
+    matched = rebase(matched, "btc_price", "__lt", "btc_indexed")
+    matched = rebase(matched, "eth_price", "__rt", "eth_indexed")
     return matched.select(
         F.col("__lt").alias("ingested_at"),
         "btc_price",
         "eth_price",
-        _indexed(F.col("btc_price"), base_left).alias("btc_indexed"),
-        _indexed(F.col("eth_price"), base_right).alias("eth_indexed"),
+        "btc_indexed",
+        "eth_indexed",
         utc_date(F.col("__lt")).alias("event_date"),
     ).select(*COMPARISON_COLUMNS)
 
@@ -184,18 +181,16 @@ def comparison_all_pairs(silver: DataFrame, left: str = "XBTUSD", tolerance_seco
         F.col("__lt").alias("ingested_at"),
         "btc_price",
         "other_price",
-        _indexed(F.col("btc_price"), F.col("__bl")).alias("btc_indexed"),
-        _indexed(F.col("other_price"), F.col("__br")).alias("other_indexed"),
+        ratio_to(F.col("btc_price"), F.col("__bl")).alias("btc_indexed"),
+        ratio_to(F.col("other_price"), F.col("__br")).alias("other_indexed"),
         utc_date(F.col("__lt")).alias("event_date"),
     )
 
 
 def rebase_all_pairs(silver: DataFrame) -> DataFrame:
     """Each pair's prices rebased to 100 at the pair's earliest tick, even a null one."""
-    bases = silver.groupBy("pair").agg(F.min_by("price", "ingested_at").alias("__base"))
-    return silver.join(bases, "pair").select(
-        "pair", "ingested_at", "price", _indexed(F.col("price"), F.col("__base")).alias("indexed")
-    )
+    ticks = silver.select("pair", "ingested_at", "price")
+    return rebase(ticks, "price", "ingested_at", "indexed", partition_by=("pair",))
 
 
 # --- VWAP ----------------------------------------------------------------------

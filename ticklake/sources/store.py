@@ -58,6 +58,11 @@ def write_table(
     ordered_for_write(df, partition_col, cluster_by, order_by).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
+def append_rows(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
+    """Append rows to a keyless table without reading or replacing what it holds."""
+    df.write.mode("append").partitionBy(partition_col).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A stored table, or an empty one with ``schema`` when nothing is stored yet."""
     if path_exists(spark, path):
