@@ -35,7 +35,7 @@ from ticklake.operators.series import BUCKET, with_bucket, with_previous_time
 from ticklake.plans import gold, quality
 from ticklake.plans.silver import SILVER_BUCKET_SECONDS, _finish, dedupe_ticks, silver_columns, silver_prices
 from ticklake.plans.staging import stage_ticks
-from ticklake.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, COMPARISON_COLUMNS, SILVER_COLUMNS, VWAP_COLUMNS
+from ticklake.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, COMPARISON_COLUMNS, SILVER_COLUMNS
 from ticklake.sources import store
 
 SILVER = "silver_prices"
