@@ -85,3 +85,38 @@ def previous_in_series(
     """``with_previous_row`` for any DataFrame: buckets and shuffles it first."""
     bucketed = with_bucket(df, time_col, bucket_seconds).repartition(key, BUCKET)
     return with_previous_row(bucketed, key, time_col, carry, out_col).drop(BUCKET)
+
+
+def positions_in_group(
+    df: DataFrame,
+    group: Sequence[str],
+    time_col: str,
+    sub_bucket_seconds: int = 60,
+) -> DataFrame:
+    """Add ``__asc`` and ``__desc``: 1-based positions of each row within its group by time.
+
+    Times must be unique within a group.  Rows are ranked inside short
+    sub-buckets of the group, and each rank is offset by the number of rows
+    in earlier (or later) sub-buckets, taken from a per-sub-bucket count
+    table of at most (group span / sub-bucket) rows per group.  So a group
+    holding a large share of the rows is sorted in many small pieces.
+    """
+    keyed = df.withColumn("__sub", bucket_of(F.col(time_col), sub_bucket_seconds))
+    inner = Window.partitionBy(*group, "__sub")
+    ranked = keyed.withColumn("__la", F.row_number().over(inner.orderBy(F.col(time_col).asc()))).withColumn(
+        "__ld", F.row_number().over(inner.orderBy(F.col(time_col).desc()))
+    )
+    counts = keyed.groupBy(*group, "__sub").agg(F.count(F.lit(1)).alias("__n"))
+    outer = Window.partitionBy(*group).orderBy("__sub")
+    counts = counts.select(
+        *group,
+        "__sub",
+        F.coalesce(F.sum("__n").over(outer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        (F.sum("__n").over(Window.partitionBy(*group)) - F.sum("__n").over(outer.rowsBetween(Window.unboundedPreceding, 0))).alias(
+            "__after"
+        ),
+    )
+    out = ranked.join(counts, [*group, "__sub"])
+    return out.withColumn("__asc", (F.col("__before") + F.col("__la")).cast("long")).withColumn(
+        "__desc", (F.col("__after") + F.col("__ld")).cast("long")
+    ).drop("__sub", "__la", "__ld", "__before", "__after")

@@ -9,6 +9,7 @@ from ticklake.functions.timecols import floor_to_seconds, shift_minutes, utc_dat
 from ticklake.operators.band import band_join
 from ticklake.operators.nearest import DEFAULT_BUCKET_SECONDS, nearest_earlier
 from ticklake.operators.rebase import ratio_to, rebase
+from ticklake.operators.series import positions_in_group
 from ticklake.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, COMPARISON_COLUMNS, VWAP_COLUMNS
 
 
@@ -61,15 +62,16 @@ def ohlc_candles(silver: DataFrame, interval_minutes: int = 30) -> DataFrame:
 
 
 def rank_in_bucket(silver: DataFrame, interval_minutes: int = 30) -> DataFrame:
-    """Position of each tick in its pair's window, from the start and from the end."""
-    from pyspark.sql import Window
+    """Position of each tick in its pair's window, from the start and from the end.
 
-    b = time_bucket(silver, interval_minutes)
-    w = Window.partitionBy("pair", "window_start")
-    return b.select(
+    Ranked in one-minute pieces offset by the counts of earlier and later
+    pieces, so a dense window is never sorted whole in one task.
+    """
+    b = time_bucket(silver, interval_minutes).select("pair", "ingested_at", "price", "window_start")
+    ranked = positions_in_group(b, ["pair", "window_start"], "ingested_at")
+    return ranked.select(
         "pair", "ingested_at", "price", "window_start",
-        F.row_number().over(w.orderBy(F.col("ingested_at").asc())).cast("long").alias("tick_asc"),
-        F.row_number().over(w.orderBy(F.col("ingested_at").desc())).cast("long").alias("tick_desc"),
+        F.col("__asc").alias("tick_asc"), F.col("__desc").alias("tick_desc"),
     )
 
 
