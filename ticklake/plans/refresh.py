@@ -238,9 +238,10 @@ def refresh_incremental(
     Returns row counts after the run (empty when ``count`` is false).  Without
     a tracked-pair table the checks are not run.
     """
-    staged = store.materialise(stage_ticks(new_bronze))
+    staged = stage_ticks(new_bronze)
     if not staged.isEmpty():
-        changed = store.materialise(_merge_silver(spark, root, staged))
+        # The merge checkpoints the deduplicated batch; the changed keys come from it.
+        changed = _merge_silver(spark, root, staged)
         silver = spark.read.parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
         checks = quality.silver_checks(silver, tracked).collect() if tracked is not None else []
         if mode == "report_only" or not quality.failed_checks(checks):
