@@ -156,14 +156,16 @@ def indexed_comparison(
     lt = select_series(silver, left, "__lt", "btc_price")
     rt = select_series(silver, right, "__rt", "eth_price")
     matched = band_join(lt, rt, "__lt", "__rt", tolerance_seconds)
-    matched = rebase(matched, "btc_price", "__lt", "btc_indexed")
-    matched = rebase(matched, "eth_price", "__rt", "eth_indexed")
+    # Both bases are scalar subqueries over the same matches, so they share
+    # its shuffle and neither is nested inside the other.
+    base_left = matched.select(F.min_by("btc_price", "__lt")).scalar()
+    base_right = matched.select(F.min_by("eth_price", "__rt")).scalar()
     return matched.select(
         F.col("__lt").alias("ingested_at"),
         "btc_price",
         "eth_price",
-        "btc_indexed",
-        "eth_indexed",
+        ratio_to(F.col("btc_price"), base_left).alias("btc_indexed"),
+        ratio_to(F.col("eth_price"), base_right).alias("eth_indexed"),
         utc_date(F.col("__lt")).alias("event_date"),
     ).select(*COMPARISON_COLUMNS)
 
