@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, exact_dedup, html_text, license_scan, mixing, quality_rules, token_rollup
+from ticklake.llm import bpe, exact_dedup, html_text, license_scan, mixing, near_duplicates, quality_rules, token_rollup
 from ticklake.llm.columns import read, stored
 from ticklake.session import scratch_path
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.exact_duplicates(read(spark, folder, "documents"))
