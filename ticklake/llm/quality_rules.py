@@ -137,11 +137,11 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def labelled_rows(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Rows:
-    """Features of at most ``most`` labelled documents; rows without a quality label are left out."""
+    """Features of at most ``most`` labelled documents; those without a quality label or without words are left out."""
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = statistics(texts).join(F.broadcast(chosen), "doc_id").select(
+    rows = statistics(texts).where("n_words > 0").join(F.broadcast(chosen), "doc_id").select(
         *[F.expr(value).alias(name) for name, value in FEATURES.items()],
         (F.col("quality") == 0).cast("int").alias("bad"),
         F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3)).alias("part"),
