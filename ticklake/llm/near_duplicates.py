@@ -12,7 +12,7 @@ that passes the bound is compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,10 +28,15 @@ from ticklake.llm.shingles import mix, shingle_sets
 #: Two sets are similar if 100 times their intersection is at least this times their union.
 PERCENT = 75
 #: Coordinates of a point.
-GROUPS = 128
-#: A shingle counts as frequent if so many documents of one Arrow batch have it; at most so many are listed.
-FREQUENT_IN_BATCH = 4
+GROUPS = 64
+COUNTS = "<u4"
+#: So many texts are hashed before their rows are passed on.
+AT_ONCE = 2048
+#: A shingle counts as frequent if so many of the texts hashed together have it; at most so many are listed.
+FREQUENT_TOGETHER = 3
 MOST_FREQUENT = 500_000
+#: Size of the bitmap that says which texts a comparison needs.
+BITMAP_BITS = 1 << 24
 #: Rows of a cell that are searched together; larger cells are searched in pairs of blocks.
 BLOCK_ROWS = 4096
 LEAF = 32
@@ -49,28 +54,29 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(total * np.uint64(31) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _map_texts(docs: DataFrame, make, schema: str) -> DataFrame:
-    """Applies ``make`` to the ids and shingle sets of each Arrow batch."""
+def _map_texts(docs: DataFrame, make: Callable[[np.ndarray, list[np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
+    """Applies ``make`` to the ids and shingle sets of some texts at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from make(batch["id"].to_numpy(), shingle_sets(batch["text"]))
+            for start in range(0, batch.num_rows, AT_ONCE):
+                part = batch.slice(start, AT_ONCE)
+                yield make(part["id"].to_numpy(), [*shingle_sets(part["text"])])
 
     return docs.mapInArrow(run, schema)
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles found in several documents of a batch, the most frequent first if there are too many.
+    """Shingles found in several of the documents read together, the most frequent first if there are too many.
 
     They only set the order in which shingles are tried, so missing one costs
     time and loses nothing.
     """
 
-    def count(_, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        found = [*sets]
-        values, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-        often = counts >= FREQUENT_IN_BATCH
-        yield pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": counts[often].astype(np.int64)})
+    def count(_: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(sets), return_counts=True)
+        often = counts >= FREQUENT_TOGETHER
+        return pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": counts[often].astype(np.int64)})
 
     rows = _map_texts(docs, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = rows.orderBy(F.col("n").desc(), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow()
@@ -85,30 +91,21 @@ def cells(docs: DataFrame) -> DataFrame:
     """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
-    def enter(_, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value
-        for shingles in sets:
-            if not len(shingles):
-                continue
-            is_frequent = np.isin(shingles, known, assume_unique=True)
-            order = (shingles >> np.uint64(1)) | np.where(is_frequent, FREQUENT, np.uint64(0))
-            kept = len(order) - (-(-PERCENT * len(order) // 100)) + 1
-            first = np.partition(order, kept - 1)[:kept].view(np.int64)
-            yield pa.RecordBatch.from_pydict({"cell": first, "name": np.full(kept, set_name(shingles))})
-
-    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Small batches put together, which Spark reads faster."""
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            waiting.append(batch)
-            if len(waiting) == 256:
-                yield pa.concat_batches(waiting)
-                waiting = []
-        if waiting:
-            yield pa.concat_batches(waiting)
+    def enter(_: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        known = np.append(frequent.value, np.uint64(2**64 - 1))
+        sets = [shingles for shingles in sets if len(shingles)]
+        every = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        is_frequent = known[np.searchsorted(known[:-1], every)] == every
+        order = (every >> np.uint64(1)) | np.where(is_frequent, FREQUENT, np.uint64(0))
+        ends = np.cumsum([len(shingles) for shingles in sets], dtype=np.int64)
+        entered, counts = [np.zeros(0, np.uint64)], []
+        for shingles, end in zip(sets, ends):
+            counts.append(len(shingles) - (-(-PERCENT * len(shingles) // 100)) + 1)
+            entered.append(np.partition(order[end - len(shingles) : end], counts[-1] - 1)[: counts[-1]])
+        names = np.repeat(np.array([set_name(shingles) for shingles in sets], np.int64), np.array(counts, np.int64))
+        return pa.RecordBatch.from_pydict({"cell": np.concatenate(entered).view(np.int64), "name": names})
 
-    entered = _map_texts(docs, lambda ids, sets: together(enter(ids, sets)), "cell long, name long")
-    return entered.repartition("cell").dropDuplicates(["cell", "name"])
+    return _map_texts(docs, enter, "cell long, name long").repartition("cell").dropDuplicates(["cell", "name"])
 
 
 def shared_cells(docs: DataFrame) -> DataFrame:
@@ -118,37 +115,81 @@ def shared_cells(docs: DataFrame) -> DataFrame:
     return counted.where("size > 1")
 
 
-def class_sets(docs: DataFrame) -> DataFrame:
-    """name, n, shingles and point of each document's class."""
-
-    def make(_, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for shingles in sets:
-            point = np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "name": [set_name(shingles)],
-                    "n": [len(shingles)],
-                    "shingles": [shingles.view(np.int64)],
-                    "point": [point.astype("<u4").tobytes()],
-                }
-            )
-
-    return _map_texts(docs, make, "name long, n long, shingles array<long>, point binary")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of class names whose sets are similar, by comparing them in full."""
-    one = sets.select(F.col("name").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("name").alias("b"), F.col("shingles").alias("of_b"))
-    sizes = sets.select("name", "n")
-    possible = (
-        pairs.join(sizes.toDF("a", "n_a"), "a")
-        .join(sizes.toDF("b", "n_b"), "b")
-        .where(F.least("n_a", "n_b") >= least_shared(F.col("n_a"), F.col("n_b")))
-    )
+def name_classes(docs: DataFrame) -> DataFrame:
+    """id, n, name and point of each document's class."""
+
+    def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        points = [np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets]
+        return pa.RecordBatch.from_pydict(
+            {
+                "id": ids,
+                "n": np.array([len(shingles) for shingles in sets], np.int64),
+                "name": np.array([set_name(shingles) for shingles in sets], np.int64),
+                "point": [point.astype(COUNTS).tobytes() for point in points],
+            }
+        )
+
+    return _map_texts(docs, make, "id long, n long, name long, point binary")
+
+
+def as_points(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), COUNTS).reshape(-1, GROUPS)
+
+
+def within_bound(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes whose points allow them to be similar."""
+    sized = classes.select("name", "n", "point")
+    placed = pairs.join(sized.toDF("a", "n_a", "point_a"), "a").join(sized.toDF("b", "n_b", "point_b"), "b")
+    possible = placed.where(F.least("n_a", "n_b") >= least_shared(F.col("n_a"), F.col("n_b")))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = np.minimum(as_points(batch["point_a"]), as_points(batch["point_b"])).sum(axis=1, dtype=np.int64)
+            sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            passed = pa.array(shared * (100 + PERCENT) >= sizes * PERCENT)
+            yield batch.select(["a", "b"]).filter(passed)
+
+    return possible.mapInArrow(check, "a long, b long")
+
+
+def chosen_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """name and shingles of the documents whose ``id`` is in ``chosen``.
+
+    A bitmap of fixed size, broadcast to all tasks, keeps most other texts from
+    being hashed or moved; the join that follows removes the rest.
+    """
+    place = F.pmod(F.col("id"), F.lit(BITMAP_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    words = chosen.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared_bitmap = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["id"].to_numpy() % BITMAP_BITS
+            yield batch.filter(pa.array((shared_bitmap.value[places // 64] >> (places % 64)) & 1 == 1))
+
+    def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+        values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+        names = np.array([set_name(shingles) for shingles in sets], np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.array(names), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+            ["id", "name", "shingles"],
+        )
+
+    picked = docs.mapInArrow(pick, "id long, text string")
+    return _map_texts(picked, make, "id long, name long, shingles array<long>").join(chosen, "id", "left_semi").drop("id")
+
+
+def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes whose sets are similar, by comparing them in full."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    sets = stored(chosen_sets(docs, stored(named.join(classes, "name").select("id"))))
+    compared = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    compared = possible.join(one, "a").join(other, "b")
-    return compared.where(shared >= least_shared(F.col("n_a"), F.col("n_b"))).select("a", "b")
+    return compared.where(shared >= least_shared(F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
 class Node(NamedTuple):
@@ -192,7 +233,7 @@ def _search(rows: pa.Table) -> pa.Table:
     cell, one, other, block, name, part, n = (
         rows[c].to_numpy() for c in ("cell", "one", "other", "block", "name", "component", "n")
     )
-    points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
+    points = as_points(rows["point"])
     changes = (np.diff(cell) != 0) | (np.diff(one) != 0) | (np.diff(other) != 0)
     bounds = [0, *(np.flatnonzero(changes) + 1), len(cell)]
     found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
@@ -209,7 +250,7 @@ def _search(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def unconnected_pairs(shared: DataFrame, connected: DataFrame, sets: DataFrame) -> DataFrame:
+def unconnected_pairs(shared: DataFrame, connected: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs of classes that meet in a cell, are in different components and may be similar."""
     named = shared.where("size > 2").join(connected.withColumnRenamed("node", "name"), "name", "left")
     placed = named.select("cell", "name", F.coalesce("component", "name").alias("component"))
@@ -222,7 +263,7 @@ def unconnected_pairs(shared: DataFrame, connected: DataFrame, sets: DataFrame)
         .withColumn("block", F.pmod(F.xxhash64("name"), blocks).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("cell", "name", "component", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
-        .join(sets.select("name", "n", "point"), "name")
+        .join(classes.select("name", "n", "point"), "name")
     )
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     share = F.pmod(F.xxhash64("cell", "one", "other"), F.lit(tasks)).alias("share")
@@ -243,20 +284,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), whole_text().alias("text"))
 
-    def name(ids: np.ndarray, sets: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        found = [(len(s), set_name(s)) for s in sets]
-        yield pa.RecordBatch.from_pydict({"id": ids, "n": [n for n, _ in found], "name": [x for _, x in found]})
-
-    named = stored(_map_texts(texts, name, "id long, n long, name long"))
-    classes = named.where("n > 0").groupBy("name").agg(F.min("id").alias("id"))
+    named = stored(name_classes(texts))
+    copies = named.where("n > 0").groupBy("name").agg(F.min("id").alias("id"))
+    classes = stored(copies.join(named, ["id", "name"]).dropDuplicates(["id"]))
     shared = stored(shared_cells(texts))
-    wanted = shared.select("name").distinct().join(classes, "name").select("id")
-    sets = stored(class_sets(texts.join(wanted, "id", "left_semi")).dropDuplicates(["name"]))
 
     to_first = shared.where("name != first").select(F.col("first").alias("a"), F.col("name").alias("b")).distinct()
-    links = stored(similar_pairs(to_first, sets))
-    more = similar_pairs(unconnected_pairs(shared, components(links), sets), sets)
-    groups = components(links.unionByName(more)).withColumnRenamed("node", "name")
+    links = stored(similar_pairs(stored(within_bound(to_first, classes)), classes, texts))
+    rest = stored(unconnected_pairs(shared, components(links), classes))
+    groups = components(links.unionByName(similar_pairs(rest, classes, texts))).withColumnRenamed("node", "name")
 
     least = (
         classes.join(groups, "name")
