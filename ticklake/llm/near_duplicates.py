@@ -28,8 +28,9 @@ from ticklake.llm.shingles import mix, shingle_sets
 #: Two sets are similar if 100 times their intersection is at least this times their union.
 PERCENT = 75
 #: Coordinates of a point.
-GROUPS = 64
-COUNTS = "<u4"
+GROUPS = 256
+#: A coordinate is kept in one byte; this value stands for any count from there on.
+FULL_COUNT = 255
 #: So many texts are hashed before their rows are passed on.
 AT_ONCE = 2048
 #: A shingle counts as frequent if so many of the texts hashed together have it; at most so many are listed.
@@ -125,7 +126,7 @@ def name_classes(docs: DataFrame) -> DataFrame:
                 "id": ids,
                 "n": np.array([len(shingles) for shingles in sets], np.int64),
                 "name": np.array([set_name(shingles) for shingles in sets], np.int64),
-                "point": [point.astype(COUNTS).tobytes() for point in points],
+                "point": [np.minimum(point, FULL_COUNT).astype(np.uint8).tobytes() for point in points],
             }
         )
 
@@ -133,7 +134,9 @@ def name_classes(docs: DataFrame) -> DataFrame:
 
 
 def as_points(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), COUNTS).reshape(-1, GROUPS)
+    """Packed points as rows of counts; a full count is read as a very large one, so bounds stay on the safe side."""
+    counts = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, GROUPS)
+    return np.where(counts == FULL_COUNT, np.int32(1 << 22), counts).astype(np.int32)
 
 
 def within_bound(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -215,7 +218,7 @@ def build_tree(sizes: np.ndarray, points: np.ndarray, rows: np.ndarray) -> Node:
 
 def tree_pairs(a: Node, b: Node, sizes: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of two trees whose bound on the shared shingles is high enough."""
-    if np.minimum(a.most, b.most).sum() * (100 + PERCENT) < PERCENT * (a.least + b.least):
+    if np.minimum(a.most, b.most).sum(dtype=np.int64) * (100 + PERCENT) < PERCENT * (a.least + b.least):
         return
     if a.parts or b.parts:
         split_a = bool(a.parts) and (not b.parts or len(a.rows) >= len(b.rows))

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Texts are hashed together up to about this many bytes; a longer text is hashed alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
