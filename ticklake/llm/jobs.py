@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, exact_dedup, html_text, license_scan, mixing, near_duplicates, quality_rules, token_rollup
+from ticklake.llm import bpe, exact_dedup, html_text, language_model, license_scan, mixing, near_duplicates, quality_rules, token_rollup
 from ticklake.llm.columns import read, stored
 from ticklake.session import scratch_path
 
@@ -67,3 +67,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     token_rollup.commit(token_rollup.inserts(counts), ledger, "arrivals")
     token_rollup.commit(token_rollup.deletes(counts.join(dropped, "doc_id", "left_semi")), ledger, "exact repeats")
     return token_rollup.totals(spark, ledger).orderBy(F.col("tokens").desc(), *token_rollup.GROUP)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of the corpus."""
+    return language_model.score_documents(read(spark, folder, "documents"))
