@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,26 @@ def by_id(docs: DataFrame) -> DataFrame:
     return docs.select(ids, F.struct(*docs.columns).alias("row")).dropDuplicates(["id"])
 
 
+def bitmap(ids: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of fixed size with the place of each ``id``, as 64-bit words.
+
+    Its size doesn't depend on the data, so it can go to every task; the fuller
+    it is, the more other ids share a place with one that is wanted.
+    """
+    place = F.pmod(F.col("id"), F.lit(bits))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
+    words = ids.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = np.zeros(bits // 64, np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
+
+
+def in_bitmap(found: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which ids have their place set."""
+    places = ids % (len(found) * 64)
+    return (found[places // 64] >> (places % 64)) & 1 == 1
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder and read from there.
 

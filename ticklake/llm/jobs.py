@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, exact_dedup, html_text, language_model, license_scan, mixing, near_duplicates, quality_rules, token_rollup
+from ticklake.llm import bpe, exact_dedup, html_text, language_model, license_scan, mixing, near_duplicates, quality_rules, repeated_passages, token_rollup
 from ticklake.llm.columns import read, stored
 from ticklake.session import scratch_path
 
@@ -72,3 +72,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model of the corpus."""
     return language_model.score_documents(read(spark, folder, "documents"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that repeat in the corpus."""
+    return repeated_passages.remove_repeats(read(spark, folder, "documents"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.llm.columns import NO_ID, by_id, stored, whole_text
+from ticklake.llm.columns import NO_ID, bitmap, by_id, in_bitmap, stored, whole_text
 from ticklake.llm.components import components
 from ticklake.llm.shingles import mix, shingle_sets
 
@@ -161,17 +161,11 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     A bitmap of fixed size, broadcast to all tasks, keeps most other texts from
     being hashed or moved; the join that follows removes the rest.
     """
-    place = F.pmod(F.col("id"), F.lit(BITMAP_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, F.lit(64)).cast("int"))
-    words = chosen.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared_bitmap = docs.sparkSession.sparkContext.broadcast(bitmap)
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(chosen, BITMAP_BITS))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch["id"].to_numpy() % BITMAP_BITS
-            yield batch.filter(pa.array((shared_bitmap.value[places // 64] >> (places % 64)) & 1 == 1))
+            yield batch.filter(pa.array(in_bitmap(wanted.value, batch["id"].to_numpy())))
 
     def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
         offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)

@@ -49,6 +49,14 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
         first = last
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for the bytes of each span, equal for equal bytes wherever they stand."""
+    room = 1 << int(len(data)).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, room)[: len(data)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), room)[starts]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word after lower-casing A to Z, and where each text's words begin."""
     if not len(data):
@@ -59,11 +67,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before = np.concatenate(([False], in_word[:-1])) & ~breaks[:-1]
     after = np.concatenate((in_word[1:], [False])) & ~breaks[1:]
     starts, ends = np.flatnonzero(in_word & ~before), np.flatnonzero(in_word & ~after) + 1
-    room = 1 << int(len(data)).bit_length()
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data]] * _powers(_BASE, room)[: len(data)], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), room)[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+    return mix(span_hashes(_LOWER[data], starts, ends) + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
