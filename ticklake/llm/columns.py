@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import string
 from collections.abc import Callable
 
@@ -9,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.session import scratch_root
+from ticklake.session import scratch_path
 
 #: The white space that separates words: space and the codes 9 to 13.
 SPACES = " \t\n\x0b\f\r"
@@ -75,10 +76,20 @@ def in_bitmap(found: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The rows written once to the shared checkpoint folder and read from there.
+    """The rows written once to the shared checkpoint folder, compressed, and read from there.
 
-    Later steps survive lost executors without recomputing what led here, and
-    Spark removes the files when nothing refers to them any more.
+    Later steps survive lost executors without recomputing what led here.  The
+    files go when the program ends.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    path = scratch_path(spark, "stored")
+    df.write.option("compression", "zstd").parquet(path)
+    atexit.register(_remove, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that ``stored`` made, if the session still runs."""
+    if spark.sparkContext._jsc is not None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -28,7 +28,7 @@ from ticklake.llm.shingles import mix, shingle_sets
 #: Two sets are similar if 100 times their intersection is at least this times their union.
 PERCENT = 75
 #: Coordinates of a point.
-GROUPS = 256
+GROUPS = 512
 #: A coordinate is kept in one byte; this value stands for any count from there on.
 FULL_COUNT = 255
 #: So many texts are hashed before their rows are passed on.
@@ -141,9 +141,10 @@ def as_points(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 def within_bound(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose points allow them to be similar."""
-    sized = classes.select("name", "n", "point")
-    placed = pairs.join(sized.toDF("a", "n_a", "point_a"), "a").join(sized.toDF("b", "n_b", "point_b"), "b")
-    possible = placed.where(F.least("n_a", "n_b") >= least_shared(F.col("n_a"), F.col("n_b")))
+    sizes, points = classes.select("name", "n"), classes.select("name", "point")
+    sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    near = sized.where(F.least("n_a", "n_b") >= least_shared(F.col("n_a"), F.col("n_b")))
+    possible = near.join(points.toDF("a", "point_a"), "a").join(points.toDF("b", "point_b"), "b")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
