@@ -30,7 +30,7 @@ from ticklake.llm.shingles import mix, span_hashes, text_slices
 WINDOW = 200
 BLOCK = 40
 #: Length of the short strings whose least hash marks a stretch.
-MARK_BYTES = 16
+MARK_BYTES = 48
 SHARDS = 2
 BITMAP_BITS = 1 << 26
 SEGMENTS = "id long, doc_id long, text_key long, start long, segment binary"
