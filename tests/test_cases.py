@@ -214,3 +214,23 @@ def test_responses_unwrap_first_result(spark):
     assert out.pair == "XBTUSD" and json.loads(out.data) == json.loads(payload())
     value = json.loads(out.value)
     assert value["ingestion_time"] == "2024-01-01T01:00:00.000000" and value["data"]["c"][0] == "100.0"
+
+
+@pytest.mark.parametrize(
+    "text, reason",
+    [
+        ('{"c": ["1"]} x', "invalid_json"),
+        ('{"c": ["1"]}{"c": ["2"]}', "invalid_json"),
+        ('{"c": ["1"], "c": ["2"]}', "invalid_json"),
+        ('"a"],["b"', "invalid_json"),
+        ('{"c": ["[x"]}', "bad_number"),
+        ('{"c": [["1"]]}', None),
+        (' {"c": ["1"]} ', None),
+    ],
+)
+def test_payload_is_exactly_one_json_value(spark, text, reason):
+    """Corrupted payloads made up for the test."""
+    rows = bronze(spark, [("XBTUSD", text, at(0))])
+    assert [r.reason for r in payload_quarantine(rows).collect()] == ([reason] if reason else [])
+    if reason == "invalid_json":
+        assert stage_ticks(rows).first().price is None

@@ -9,14 +9,26 @@ from ticklake.functions.numbers import is_bad_number, is_container_text, to_doub
 from ticklake.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
 
-def is_valid_json(text: Column) -> Column:
-    """True when the text is exactly one well-formed JSON value."""
-    return F.try_parse_json(text).isNotNull()
+END_MARK = "end-of-text"
 
 
-def is_json_object_text(text: Column) -> Column:
-    """For valid JSON text: true when the value is an object."""
-    return text.rlike(r"^[ \t\r\n]*\{")
+def one_json_value(text: Column) -> Column:
+    """The text as a variant when it is exactly one JSON value, else null.
+
+    The parser stops after the first value it finds.  So the text is read as
+    the first element of an array that a mark closes: only a single complete
+    value leaves the mark in second and last place.  An object that names a
+    member twice has no single meaning and counts as malformed.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    closed = F.try_variant_get(wrapped, "$[1]", "string") == END_MARK
+    alone = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(closed & alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def is_object(value: Column) -> Column:
+    """True when a variant is a JSON object."""
+    return F.schema_of_variant(value).startswith("OBJECT")
 
 
 def parse_payload(data: Column) -> Column:
@@ -26,7 +38,7 @@ def parse_payload(data: Column) -> Column:
     member has the wrong one, and the validity guard makes malformed text
     (cut off, bare NaN, trailing characters) read as no payload at all.
     """
-    return F.when(is_valid_json(data) & is_json_object_text(data), F.from_json(data, PAYLOAD_SCHEMA))
+    return F.when(is_object(one_json_value(data)), F.from_json(data, PAYLOAD_SCHEMA))
 
 
 def field_text(parsed: Column, member: str, index: int | None) -> Column:
@@ -51,11 +63,21 @@ def field_label(member: str, index: int | None) -> str:
     return member if index is None else f"{member}[{index}]"
 
 
-def first_bad_field(parsed: Column) -> Column:
-    """Label of the first value that is present, scalar and not a valid number."""
+def is_string(value: Column, member: str, index: int | None) -> Column:
+    """True when a payload value is a JSON string, whatever its text looks like."""
+    path = f"$.{member}" if index is None else f"$.{member}[{index}]"
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
+
+
+def first_bad_field(parsed: Column, value: Column) -> Column:
+    """Label of the first value that is present, scalar and not a valid number.
+
+    ``parsed`` is the member struct and ``value`` the variant of one payload.
+    """
     branches = None
     for _, member, index, kind in PAYLOAD_FIELDS:
-        bad = is_bad_number(field_text(parsed, member, index), kind)
+        text = field_text(parsed, member, index)
+        bad = is_bad_number(text, kind) | (is_container_text(text) & is_string(value, member, index))
         label = F.lit(field_label(member, index))
         branches = F.when(bad, label) if branches is None else branches.when(bad, label)
     return branches

@@ -128,8 +128,9 @@ def refresh_full(
     build does; ``"report_only"`` records the failures and goes on.
     Returns one row per table: table_name, status and row_count.
     """
-    _write(silver_prices(stage_ticks(bronze)), root, SILVER)
-    silver = spark.read.parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
+    built = silver_prices(stage_ticks(bronze))
+    _write(built, root, SILVER)
+    silver = spark.read.schema(built.schema).parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
     checks = quality.silver_checks(silver, tracked).collect()
     rows = [(SILVER, "written", silver.count())]
     if mode == "stop" and quality.failed_checks(checks):

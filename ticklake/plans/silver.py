@@ -12,7 +12,7 @@ from ticklake.schemas import SILVER_COLUMNS, SILVER_INPUT_COLUMNS, SILVER_KEY
 
 # Time bucket that spreads one pair's ticks over many tasks for ranking and
 # for the previous-tick lookup.
-SILVER_BUCKET_SECONDS = 3600
+SILVER_BUCKET_SECONDS = 60
 
 VALUE_COLUMNS = [c for c in SILVER_INPUT_COLUMNS if c not in SILVER_KEY]
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.payload import (
     first_bad_field,
-    is_json_object_text,
-    is_valid_json,
+    is_object,
+    one_json_value,
     parse_payload,
     payload_values,
 )
@@ -35,13 +35,18 @@ def with_event_time(df: DataFrame, time_col: str = "ingestion_time") -> DataFram
     )
 
 
+def bad_field(data: Column) -> Column:
+    """Label of the payload's first value that is not a valid number, or null."""
+    return first_bad_field(F.from_json(data, PAYLOAD_SCHEMA), one_json_value(data))
+
+
 def payload_problem(data: Column) -> Column:
     """First reason strict staging would reject a payload, or null."""
-    parsed = F.from_json(data, PAYLOAD_SCHEMA)
+    value = one_json_value(data)
     return (
-        F.when(~is_valid_json(data), F.lit("invalid_json"))
-        .when(~is_json_object_text(data), F.lit("not_object"))
-        .when(first_bad_field(parsed).isNotNull(), F.lit("bad_number"))
+        F.when(value.isNull(), F.lit("invalid_json"))
+        .when(~is_object(value), F.lit("not_object"))
+        .when(bad_field(data).isNotNull(), F.lit("bad_number"))
     )
 
 
@@ -54,18 +59,17 @@ def stage_ticks(bronze: DataFrame, strict: bool = False) -> DataFrame:
     way a strict cast would, so nothing downstream is written.
     """
     complete = drop_incomplete(bronze)
-    parsed = parse_payload(F.col("data"))
     if strict:
         problem = payload_problem(F.col("data"))
         detail = F.concat_ws(
             " ", F.lit("malformed ticker payload:"), problem,
-            F.coalesce(first_bad_field(F.from_json(F.col("data"), PAYLOAD_SCHEMA)), F.lit("")),
+            F.coalesce(bad_field(F.col("data")), F.lit("")),
             F.lit("for pair"), F.col("pair"), F.lit("at"), F.col("ingestion_time").cast("string"),
         )
         complete = complete.filter(F.when(problem.isNotNull(), F.raise_error(detail)).otherwise(F.lit(True)))
-    staged = complete.select(
-        F.col("pair"), *payload_values(parsed), F.col("ingestion_time")
-    )
+    # The generator keeps the parse in a step of its own; inlined, it would run again for every field.
+    parsed = complete.select("pair", "ingestion_time", F.explode(F.array(parse_payload(F.col("data")))).alias("payload"))
+    staged = parsed.select("pair", *payload_values(F.col("payload")), "ingestion_time")
     staged = with_event_time(with_spread(staged))
     return staged.select(*STAGED_COLUMNS)
 
@@ -76,12 +80,11 @@ def payload_quarantine(bronze: DataFrame) -> DataFrame:
     These rows can be set aside for repair while the rest load strictly.
     """
     complete = drop_incomplete(bronze)
-    parsed = F.from_json(F.col("data"), PAYLOAD_SCHEMA)
     problem = payload_problem(F.col("data"))
     return complete.select(
         "pair", "ingestion_time", "landed_at", "data",
         problem.alias("reason"),
-        F.when(problem == "bad_number", first_bad_field(parsed)).alias("field_name"),
+        F.when(problem == "bad_number", bad_field(F.col("data"))).alias("field_name"),
     ).filter(F.col("reason").isNotNull())
 
 

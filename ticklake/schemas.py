@@ -38,8 +38,10 @@ PAYLOAD_FIELDS: list[tuple[str, str, int | None, str]] = [
 
 # Members as read from the payload: arrays of number text, and o a single text.
 PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(m, T.ArrayType(T.StringType())) for m in "acbvptlh"]
-    + [T.StructField("o", T.StringType())]
+    [
+        T.StructField(member, T.StringType() if index is None else T.ArrayType(T.StringType()))
+        for member, index in {member: index for _, member, index, _ in PAYLOAD_FIELDS}.items()
+    ]
 )
 
 PAYLOAD_COLUMNS = [name for name, _, _, _ in PAYLOAD_FIELDS]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.payload import is_json_object_text
+from ticklake.functions.payload import is_object, one_json_value
 
 RESPONSE_SCHEMA = "struct<error: array<string>, result: map<string, string>>"
 
@@ -18,13 +18,13 @@ RESPONSE_SCHEMA = "struct<error: array<string>, result: map<string, string>>"
 def response_problem(body: Column) -> Column:
     """Why a response yields no tick: null_body, unreadable, its first error, or empty_result."""
     parsed = F.from_json(body, RESPONSE_SCHEMA)
-    valid = F.try_parse_json(body).isNotNull() & is_json_object_text(body)
+    valid = F.coalesce(is_object(one_json_value(body)), F.lit(False))
     errors = parsed.getField("error")
     result = parsed.getField("result")
     return (
         F.when(body.isNull(), F.lit("null_body"))
         .when(~valid, F.lit("unreadable"))
-        .when(F.coalesce(F.size(errors), F.lit(0)) > 0, F.get(errors, 0))
+        .when(F.coalesce(F.size(errors), F.lit(0)) > 0, F.coalesce(F.get(errors, 0), F.lit("unnamed_error")))
         .when(result.isNull() | (F.size(result) < 1), F.lit("empty_result"))
     )
 

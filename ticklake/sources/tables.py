@@ -5,28 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+READ_PARTITIONS = "ticklake.read.partitions"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a narrow scan at least one partition per core.
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One stored table, e.g. ``bronze_raw`` or ``tracked_pairs``, by name.
 
-    A table stored as one large row group is read by a single task, which
-    then parses every payload alone.  When the scan has fewer splits than the
-    cluster has cores, rows are dealt round-robin over that many partitions;
-    a wide scan (many files, as in production) is left as it is, so no
-    shuffle is added where the read is already parallel.
+    ``partitions``, or else the session setting ``ticklake.read.partitions``,
+    deals the rows over that many tasks.  Set it for a table stored as one
+    large row group, which a single task would read; without it the scan's own
+    splits are used.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the scan's splits keep the read as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table, e.g. ``bronze_raw`` or ``tracked_pairs``, by name."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    rows = spark.read.parquet(table_path(folder, name))
+    wanted = partitions or spark.conf.get(READ_PARTITIONS, None)
+    return rows.repartition(int(wanted)) if wanted else rows
