@@ -7,13 +7,27 @@ import re
 import pytest
 
 from ticklake.jobs import core, reports
+from ticklake.plans import gold
 
 from tests.compare import data_folder
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"]
 
+
+def candles(spark, folder):
+    return gold.ohlc_candles(core.silver_ticks(spark, folder))
+
+
+def alerts(spark, folder):
+    return gold.price_alerts(core.silver_ticks(spark, folder))
+
+
+def comparison(spark, folder):
+    return gold.indexed_comparison(core.silver_ticks(spark, folder))
+
+
 JOBS = [
-    core.silver_prices, core.ohlc_candles, core.price_alerts, core.lookback_candidates, core.indexed_comparison,
+    core.silver_ticks, candles, alerts, core.lookback_candidates, comparison,
     core.comparison_all_pairs, core.rank_in_bucket, reports.vwap_crossings, reports.daily_pair_summary,
 ]
 
@@ -29,7 +43,7 @@ def test_no_python_and_no_pairwise_products(spark, job):
         assert op not in plan, op
 
 
-@pytest.mark.parametrize("job", [core.silver_prices, core.price_alerts, reports.vwap_crossings], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [core.silver_ticks, alerts, reports.vwap_crossings], ids=lambda j: j.__name__)
 def test_series_windows_are_bucketed(spark, job):
     plan = _plan(job(spark, data_folder("sf0.001")))
     specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
@@ -38,5 +52,5 @@ def test_series_windows_are_bucketed(spark, job):
 
 
 def test_filters_reach_the_scan(spark):
-    plan = _plan(core.indexed_comparison(spark, data_folder("sf0.001")))
+    plan = _plan(comparison(spark, data_folder("sf0.001")))
     assert "PushedFilters: [IsNotNull(pair), IsNotNull(data), IsNotNull(ingestion_time)" in plan

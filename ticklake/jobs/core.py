@@ -15,10 +15,11 @@ from ticklake.jobs.sql_parts import (
     with_ctes,
 )
 from ticklake.operators.nearest import lookback_candidates as _lookback_candidates
-from ticklake.plans import gold, staging
+from ticklake.plans import gold, refresh, staging
 from ticklake.plans.silver import silver_prices as _silver_prices
 from ticklake.schemas import CANDLE_COLUMNS, SILVER_COLUMNS, STAGED_COLUMNS
-from ticklake.session import use_utc
+from ticklake.session import scratch_path, use_utc
+from ticklake.sources import store
 from ticklake.sources.tables import read_table
 
 
@@ -27,6 +28,11 @@ def bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bronze_raw")
 
 
+def as_table(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written as a new table in that table's layout, and read back."""
+    return store.write_and_read(rows, scratch_path(rows.sparkSession, name), refresh.LAYOUT.get(name, ()))
+
+
 def staged_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_ticks(bronze(spark, folder))
 
@@ -56,8 +62,8 @@ SILVER_PRICES_SQL = with_ctes(SILVER_CTE) + f"\nSELECT {', '.join(SILVER_COLUMNS
 
 
 def silver_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated ticks with the previous tick time and whole seconds since it."""
-    return silver_ticks(spark, folder)
+    """Deduplicated ticks with the previous tick time and whole seconds since it, stored by date."""
+    return as_table(silver_ticks(spark, folder), refresh.SILVER)
 
 
 LATEST_TICK_PER_PAIR_SQL = with_ctes(SILVER_CTE) + f"""
@@ -87,8 +93,8 @@ CANDLES_50M_SQL = _candles_statement(50)
 
 
 def ohlc_candles(spark: SparkSession, folder: str) -> DataFrame:
-    """Thirty-minute OHLC candles per pair."""
-    return gold.ohlc_candles(silver_ticks(spark, folder), 30)
+    """Thirty-minute OHLC candles per pair, stored by date."""
+    return as_table(gold.ohlc_candles(silver_ticks(spark, folder), 30), refresh.CANDLES)
 
 
 def candles_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +140,8 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Spike and drop alerts at ±1 % against the price nearest 30 minutes earlier."""
-    return gold.price_alerts(silver_ticks(spark, folder))
+    """Spike and drop alerts at ±1 % against the price nearest 30 minutes earlier, stored by date."""
+    return as_table(gold.price_alerts(silver_ticks(spark, folder)), refresh.ALERTS)
 
 
 def price_alerts_60m(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +172,8 @@ INDEXED_COMPARISON_SQL = with_ctes(SILVER_CTE, comparison_sql("silver")) + "\nSE
 
 
 def indexed_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """XBTUSD and ETHUSD ticks within 30 whole seconds, rebased to 100."""
-    return gold.indexed_comparison(silver_ticks(spark, folder))
+    """XBTUSD and ETHUSD ticks within 30 whole seconds, rebased to 100, stored by date."""
+    return as_table(gold.indexed_comparison(silver_ticks(spark, folder)), refresh.COMPARISON)
 
 
 COMPARISON_ALL_PAIRS_SQL = with_ctes(SILVER_CTE) + """,
@@ -203,5 +209,5 @@ VWAP_ANALYSIS_SQL = with_ctes(SILVER_CTE, vwap_sql("silver")) + "\nSELECT * FROM
 
 
 def vwap_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Each tick's distance from its reported 24-hour VWAP."""
-    return gold.vwap_analysis(silver_ticks(spark, folder))
+    """Each tick's distance from its reported 24-hour VWAP, stored by date."""
+    return as_table(gold.vwap_analysis(silver_ticks(spark, folder)), refresh.VWAP)

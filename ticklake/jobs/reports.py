@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.jobs.core import bronze, silver_ticks, staged_ticks
+from ticklake.jobs.core import as_table, bronze, silver_ticks, staged_ticks
 from ticklake.jobs.sql_parts import FIRST_BAD_FIELD_SQL, SILVER_CTE, STAGED_CTE, alerts_sql, candles_sql, vwap_sql, with_ctes
 from ticklake.plans import gold, quality, reports, staging
 from ticklake.schemas import STAGED_COLUMNS
@@ -108,8 +108,8 @@ FROM flagged WHERE shape IS NOT NULL OR bad IS NOT NULL"""
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze rows strict staging would reject, with the first reason and field."""
-    return staging.payload_quarantine(bronze(spark, folder))
+    """Bronze rows strict staging would reject, with the first reason and field, in a table of their own."""
+    return as_table(staging.payload_quarantine(bronze(spark, folder)), "payload_quarantine")
 
 
 DUPLICATE_TICK_REPORT_SQL = with_ctes(STAGED_CTE) + f""",

@@ -60,6 +60,19 @@ def write_table(
     ordered_for_write(df, partition_col, cluster_by, order_by).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
+def write_and_read(df: DataFrame, path: str, layout: Sequence = ()) -> DataFrame:
+    """Store ``df`` as a table and return its rows as stored, also when there are none.
+
+    ``layout`` is (partition column, cluster keys, order keys); without it the
+    table is not partitioned.
+    """
+    if layout:
+        write_table(df, path, *layout)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def append_rows(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
     """Append rows to a keyless table without reading or replacing what it holds."""
     df.write.mode("append").partitionBy(partition_col).parquet(path)
