@@ -32,6 +32,8 @@ BLOCK = 40
 #: Length of the short strings whose least hash marks a stretch.
 MARK_BYTES = 48
 SHARDS = 2
+#: Bytes of a segment's SHA-256 digest that name it.
+KEY_BYTES = 16
 BITMAP_BITS = 1 << 26
 SEGMENTS = "id long, doc_id long, text_key long, start long, segment binary"
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -207,13 +209,14 @@ def _find_repeats(rows: pa.Table) -> pa.Table:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """doc_id, text_key and spans, the repeated byte ranges of each text that has some."""
-    found = stored(shared_segments(texts).withColumn("segment_key", F.sha2("segment", 256)))
+    key = F.substring(F.unhex(F.sha2("segment", 256)), 1, KEY_BYTES)
+    found = stored(shared_segments(texts).withColumn("segment_key", key))
     distinct = found.groupBy("segment_key").agg(
         F.count("*").alias("copies"), F.first("segment").alias("segment"), F.first("id").alias("id")
     )
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
     share = F.pmod(F.xxhash64("id"), F.lit(tasks)).alias("share")
-    schema = "segment_key string, first long, last long"
+    schema = "segment_key binary, first long, last long"
     repeats = (
         distinct.select("segment_key", "copies", "segment", share)
         .groupBy("share")
