@@ -162,6 +162,30 @@ def test_language_model_gradients():
         weights[name][at] += 1e-5
 
 
+def test_language_model_learns_every_token_in_context(monkeypatch):
+    none = language_model.Counts(np.zeros(0, np.uint64), np.zeros(0, int), 0, 0)
+    trainer, read = language_model.Trainer(language_model.first_weights(none)), Counter()
+    start, end = trainer.weights, language_model.END
+
+    def follow(w, ids, state, real):
+        for row, begin, known in zip(ids, state.copy(), real):
+            read.update((int(a), int(b)) for a, b in zip(row[:-1][known], row[1:][known]))
+            if row[0] != end:
+                seen = np.zeros((1, language_model.HIDDEN), np.float32)
+                for token in [end, *range(row[0])]:
+                    seen, _ = language_model.step(start, np.array([token]), seen)
+                assert begin == pytest.approx(seen[0], abs=1e-5)
+        gradients(start, ids, state, real)
+        return {}
+
+    gradients = language_model.gradients
+    monkeypatch.setattr(language_model, "gradients", follow)
+    texts = [np.append(np.arange(size), end) for size in [0, 1, 31, 32, 33, 64, 500, *range(100)]]
+    trainer.read(iter(texts))
+    assert read == Counter((int(a), int(b)) for ids in texts for a, b in zip([end, *ids[:-1]], ids))
+    assert trainer.tokens == sum(map(len, texts))
+
+
 def test_repeated_passages(docs, rows, no_docs):
     contents = {row[0]: (row[1] or "").encode() for row in rows}
     width = repeated_passages.WINDOW

@@ -3,9 +3,9 @@
 Word counts come from all training documents.  The most frequent words are
 dealt to classes, so predicting a word means predicting its class and then the
 word within it; all other words share one class, in which a word's chance
-follows from its count.  Tasks train on windows of the training documents by
-truncated backpropagation, starting from the same weights, and their weights
-are averaged.  A document is scored in windows whose state carries over, so its
+follows from its count.  Tasks train on the whole training documents by
+truncated backpropagation, window after window with the state carried over,
+starting from the same weights, and their weights are averaged.  A document is scored in windows whose state carries over, so its
 likelihood is that of the complete text.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -143,18 +144,25 @@ def log_chances(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarr
     return found
 
 
-def gradients(w: Weights, ids: np.ndarray) -> Weights:
-    """Gradients of the mean loss over windows of tokens (texts by tokens), back to each window's beginning."""
-    state, states, kept = np.zeros((len(ids), HIDDEN), np.float32), [], []
+def gradients(w: Weights, ids: np.ndarray, state: np.ndarray | None = None, real: np.ndarray | None = None) -> Weights:
+    """Gradients of the mean loss over windows of tokens (texts by tokens), back to each window's beginning.
+
+    ``state`` is the one that each window begins with, zero if not given; it is
+    replaced by the one that the next window begins with.  ``real`` tells which
+    tokens after the first are part of the text.
+    """
+    state = np.zeros((len(ids), HIDDEN), np.float32) if state is None else state
+    real = np.ones((len(ids), ids.shape[1] - 1), bool) if real is None else real
+    now, states, kept = state, [], []
     for column in ids[:, :-1].T:
-        state, needed = step(w, column, state)
-        states.append(state)
+        now, needed = step(w, column, now)
+        states.append(now)
         kept.append(needed)
-    h, targets = np.concatenate(states), ids[:, 1:].T.ravel()
+    h, targets = np.stack(states)[real.T], ids[:, 1:].T[real.T]
     grads = {name: np.zeros_like(values) for name, values in w.items()}
-    at, classes = np.arange(len(targets)), class_of(targets)
+    classes = class_of(targets)
     off = np.exp(_log_softmax(h @ w["classes"] + w["class_bias"]))
-    off[at, classes] -= 1
+    off[np.arange(len(targets)), classes] -= 1
     grads["classes"], grads["class_bias"] = h.T @ off, off.sum(axis=0)
     back = off @ w["classes"].T
     for number in np.unique(classes[classes < CLASSES]):
@@ -163,15 +171,28 @@ def gradients(w: Weights, ids: np.ndarray) -> Weights:
         off[np.arange(len(mine)), targets[mine] % CLASS_WORDS] -= 1
         grads["words"][number], grads["word_bias"][number] = off.T @ h[mine], off.sum(axis=0)
         back[mine] += off @ w["words"][number]
-    later = np.zeros_like(state)
-    for (column, before, keep, reset, new, s), out in zip(kept[::-1], back.reshape(len(kept), len(ids), HIDDEN)[::-1]):
-        d = out + later
-        d_new = d * (1 - keep) * (1 - new**2)
-        d_gates = np.hstack([d * (before - new) * keep * (1 - keep), d_new * s * reset * (1 - reset)])
-        np.add.at(grads["input"], column, np.hstack([d_gates, d_new]))
-        d_state = np.hstack([d_gates, d_new * reset])
-        grads["state"] += before.T @ d_state
-        later = d * keep + d_state @ w["state"].T
+    outs = np.zeros((len(kept), *now.shape), back.dtype)
+    outs[real.T] = back
+    before, keep, reset, new, s = map(np.stack, zip(*(needed[1:] for needed in kept)))
+    to_new, to_keep, to_reset = (1 - keep) * (1 - new**2), (before - new) * keep * (1 - keep), s * reset * (1 - reset)
+    # Gradients of what the gates and the new state get from the token, and from the state before.
+    d_input, d_state = np.empty((2, len(kept), len(ids), 3 * HIDDEN), now.dtype)
+    later, back_to_state = np.zeros_like(now), w["state"].T
+    for at in range(len(kept) - 1, -1, -1):
+        d = outs[at] + later
+        d_new = d * to_new[at]
+        d_input[at, :, :HIDDEN] = d * to_keep[at]
+        d_input[at, :, HIDDEN : 2 * HIDDEN] = d_new * to_reset[at]
+        d_input[at, :, 2 * HIDDEN :] = d_new
+        d_state[at] = d_input[at]
+        d_state[at, :, 2 * HIDDEN :] *= reset[at]
+        later = d * keep[at] + d_state[at] @ back_to_state
+    grads["state"] = before.reshape(-1, HIDDEN).T @ d_state.reshape(-1, 3 * HIDDEN)
+    read = ids[:, :-1].T.ravel()
+    order = np.argsort(read, kind="stable")
+    words, starts = np.unique(read[order], return_index=True)
+    grads["input"][words] = np.add.reduceat(d_input.reshape(-1, 3 * HIDDEN)[order], starts)
+    state[:] = now
     return {name: values / len(targets) for name, values in grads.items()}
 
 
@@ -182,15 +203,41 @@ class Trainer:
         self.weights = {name: values.copy() for name, values in weights.items()}
         self.mean = {name: np.zeros_like(values) for name, values in weights.items()}
         self.square = {name: np.zeros_like(values) for name, values in weights.items()}
-        self.steps = 0
+        self.steps = self.tokens = 0
 
-    def learn(self, ids: np.ndarray) -> None:
+    def learn(self, ids: np.ndarray, state: np.ndarray, real: np.ndarray) -> None:
+        """One step, shorter where the batch has few tokens, so that a long text left over doesn't outweigh the others."""
         self.steps += 1
-        for name, grad in gradients(self.weights, ids).items():
+        tokens = int(real.sum())
+        self.tokens += tokens
+        rate = LEARNING_RATE * tokens / (BATCH * WINDOW)
+        for name, grad in gradients(self.weights, ids, state, real).items():
             self.mean[name] += 0.1 * (grad - self.mean[name])
             self.square[name] += 0.01 * (grad**2 - self.square[name])
             mean, square = self.mean[name] / (1 - 0.9**self.steps), self.square[name] / (1 - 0.99**self.steps)
-            self.weights[name] -= LEARNING_RATE * mean / (np.sqrt(square) + 1e-8)
+            self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+
+    def read(self, texts: Iterator[np.ndarray]) -> None:
+        """Learn every token of texts given as model ids, end marks included.
+
+        Texts are read side by side; where one ends, the next begins.
+        """
+        left: list[np.ndarray] = []
+        state = np.zeros((0, HIDDEN), np.float32)
+        while True:
+            # The end mark before a text stands for its beginning.
+            new = [np.append(END, ids) for ids in islice(texts, BATCH - len(left))]
+            left += new
+            if not left:
+                return
+            state = np.concatenate([state, np.zeros((len(new), HIDDEN), np.float32)])
+            sizes = np.array([len(ids) - 1 for ids in left])
+            width = min(WINDOW, int(sizes.max()))
+            window = np.full((len(left), width + 1), END)
+            for row, ids in zip(window, left):
+                row[: len(ids)] = ids[: width + 1]
+            self.learn(window, state, np.arange(width) < sizes[:, None])
+            left, state = [ids[width:] for ids in left if len(ids) > width + 1], state[sizes > width]
 
 
 def _pack(weights: Weights) -> bytes:
@@ -203,36 +250,26 @@ def _unpack(packed: np.ndarray, like: Weights) -> Weights:
 
 
 def train(docs: DataFrame, counts: Counts) -> Weights:
-    """Weights learned from one window of every training text, at a place that follows from its words.
+    """Weights learned from all words of every training text.
 
-    Texts shorter than a window are read round and round.  Models of single
-    tasks are averaged in groups until few are left.
+    Models of single tasks are averaged in groups until few are left, by the
+    number of tokens each has read.
     """
     start = first_weights(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, waiting = Trainer(start), []
-        for batch in batches:
-            for words in texts_of_words(batch["text"]):
-                # The end mark before the text stands for its beginning.
-                words = np.roll(words, 1)
-                first = int(words.sum(dtype=np.uint64) % np.uint64(max(1, len(words) - WINDOW)))
-                waiting.append(counts.look_up(words.take(range(first, first + WINDOW), mode="wrap"))[0])
-                if len(waiting) == BATCH:
-                    trainer.learn(np.stack(waiting))
-                    waiting = []
-        if waiting:
-            trainer.learn(np.stack(waiting))
-        yield pa.RecordBatch.from_pydict({"weights": [_pack(trainer.weights)], "steps": [trainer.steps]})
+        trainer = Trainer(start)
+        trainer.read(counts.look_up(words)[0] for batch in batches for words in texts_of_words(batch["text"]))
+        yield pa.RecordBatch.from_pydict({"weights": [_pack(trainer.weights)], "tokens": [trainer.tokens]})
 
     def average(models: pa.Table) -> pa.Table:
-        steps = models["steps"].to_numpy()
-        total = sum(np.frombuffer(m.as_py(), "<f4") * float(n) for m, n in zip(models["weights"], steps))
-        mean = (total / max(1, steps.sum())).astype("<f4")
-        return pa.table({"weights": [mean.tobytes()], "steps": [int(steps.sum())]})
+        tokens = models["tokens"].to_numpy()
+        total = sum(np.frombuffer(m.as_py(), "<f4") * float(n) for m, n in zip(models["weights"], tokens))
+        mean = (total / max(1, tokens.sum())).astype("<f4")
+        return pa.table({"weights": [mean.tobytes()], "tokens": [int(tokens.sum())]})
 
-    schema = "weights binary, steps long"
-    models = stored(docs.select("text").mapInArrow(learn, schema).where("steps > 0"))
+    schema = "weights binary, tokens long"
+    models = stored(docs.select("text").mapInArrow(learn, schema).where("tokens > 0"))
     while models.count() > FAN_IN:
         number = F.monotonically_increasing_id()
         groups = models.rdd.getNumPartitions() // FAN_IN + 1
