@@ -25,7 +25,7 @@ from ticklake.llm import (
     repeated_passages,
     token_rollup,
 )
-from ticklake.llm.jobs import vocabulary_path
+from ticklake.llm.jobs import token_totals, vocabulary_path
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 #: The column ``size`` clashes with names that operators use.
@@ -234,6 +234,20 @@ def test_token_ledger_counts_a_repeated_commit_once(spark, docs, tmp_path):
     assert {r.tokenizer for r in token_rollup.totals(spark, ledger).collect()} == {"v"}
 
 
+def test_token_totals_count_all_rows_and_one_of_each_text(spark, tmp_path):
+    rows = [(1, "a copy", "en", "s"), (2, "A copy", "en", "t"), (2, "A copy", "en", "t"), (3, "alone", None, None)]
+    rows += [(3, "alone", None, None), (None, "no id", "en", "s"), (None, "no id", "en", "s"), (None, None, "en", "u"), (4, "", "en", "v")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    vocabulary = bpe.load_vocabulary(vocabulary_path())
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    for at, (_, text, lang, source) in enumerate(rows):
+        size = len(vocabulary.encode(text or ""))
+        once = at in (1, 3, 5, 8)
+        expected[source, lang] = [a + b for a, b in zip(expected[source, lang], (1, size, once, once * size))]
+    found = token_totals(spark, str(tmp_path)).collect()
+    assert {(r.source, r.lang): [r.documents, r.tokens, r.unique_documents, r.unique_tokens] for r in found} == expected
+
+
 def test_encoding_in_pieces_equals_encoding_at_once(docs, rows):
     vocabulary = bpe.load_vocabulary(vocabulary_path())
     draw = random.Random(8)

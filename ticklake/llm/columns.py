@@ -34,6 +34,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 of a text after lower-casing A to Z; null counts as empty."""
+    return F.unhex(F.sha2(ascii_lower(whole_text(text)), 256))
+
+
 def words(text: Column) -> Column:
     """The words of a text: maximal runs without white space; none gives an empty array."""
     trimmed = F.btrim(text, F.lit(SPACES))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.llm.columns import NO_ID, ascii_lower, by_id, stored, whole_text
+from ticklake.llm.columns import NO_ID, by_id, stored, text_digest
 
 DIGEST_BYTES = 32
 #: Bits offered per remaining key on each level of the perfect hash.
@@ -28,7 +28,7 @@ def digests(docs: DataFrame) -> DataFrame:
     """doc_id and the SHA-256 of each text after lower-casing A to Z; null counts as empty."""
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("digest"),
+        text_digest(F.col("text")).alias("digest"),
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,18 +57,26 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens by source, language and tokenizer after exact repeats are taken out.
+    """Documents and tokens by source, language and tokenizer, with and without exact repeats.
 
     Two batches reach the ledger: all documents as they arrived, then the
-    deletion of those that exact deduplication drops.
+    change that leaves one row of each text.  ``documents`` and ``tokens`` are
+    the totals after the first, ``unique_documents`` and ``unique_tokens``
+    those after both.
     """
     docs = read(spark, folder, "documents")
     counts = stored(token_rollup.token_counts(docs, vocabulary_path(), os.path.splitext(bpe.VOCABULARY_FILE)[0]))
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
     ledger = scratch_path(spark, "token-ledger")
     token_rollup.commit(token_rollup.inserts(counts), ledger, "arrivals")
-    token_rollup.commit(token_rollup.deletes(counts.join(dropped, "doc_id", "left_semi")), ledger, "exact repeats")
-    return token_rollup.totals(spark, ledger).orderBy(F.col("tokens").desc(), *token_rollup.GROUP)
+    token_rollup.commit(token_rollup.revisions(counts, token_rollup.without_repeats(counts)), ledger, "exact repeats")
+    unique = token_rollup.totals(spark, ledger).toDF("u_source", "u_lang", "u_tokenizer", "unique_documents", "unique_tokens")
+    same_group = reduce(and_, [F.col(name).eqNullSafe(F.col(f"u_{name}")) for name in token_rollup.GROUP])
+    return (
+        token_rollup.totals(spark, ledger, ["arrivals"])
+        .join(unique, same_group, "left")
+        .select(*token_rollup.GROUP, "documents", "tokens", *[F.coalesce(n, F.lit(0)).alias(n) for n in unique.columns[3:]])
+        .orderBy(F.col("tokens").desc(), *token_rollup.GROUP)
+    )
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklake.llm.bpe import encode_text, load_vocabulary
-from ticklake.llm.columns import whole_text
+from ticklake.llm.columns import text_digest, whole_text
 
 GROUP = ["source", "lang", "tokenizer"]
 LEDGER_SCHEMA = (
@@ -26,20 +26,27 @@ LEDGER_SCHEMA = (
 
 
 def token_counts(docs: DataFrame, vocabulary_path: str, tokenizer: str) -> DataFrame:
-    """doc_id, source, lang, tokenizer (a version name) and tokens of each whole text; null counts as empty."""
-    schema = "doc_id long, source string, lang string, tokens long"
+    """doc_id, source, lang, digest, tokens of each whole text and tokenizer (a version name); null counts as empty."""
+    schema = "doc_id long, source string, lang string, digest binary, tokens long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(vocabulary_path)
         for batch in batches:
             tokens = pa.array([len(encode_text(vocabulary, text.as_py())) for text in batch["text"]], pa.int64())
-            kept = [batch["doc_id"], batch["source"], batch["lang"], tokens]
-            yield pa.RecordBatch.from_arrays(kept, ["doc_id", "source", "lang", "tokens"])
+            kept = [batch["doc_id"], batch["source"], batch["lang"], batch["digest"], tokens]
+            yield pa.RecordBatch.from_arrays(kept, ["doc_id", "source", "lang", "digest", "tokens"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "lang", whole_text().alias("text"))
+    doc_id, digest = F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest")
+    texts = docs.select(doc_id, "source", "lang", digest, whole_text().alias("text"))
     return texts.mapInArrow(count, schema).withColumn("tokenizer", F.lit(tokenizer))
 
 
+def without_repeats(counts: DataFrame) -> DataFrame:
+    """One of the counted rows for each text: that with the largest doc_id, null being the least."""
+    row = F.struct("doc_id", *GROUP, "tokens")
+    return counts.groupBy("digest").agg(F.max(row).alias("row")).select("row.*")
+
+
 def inserts(counts: DataFrame) -> DataFrame:
     """Changes that add the counted documents."""
     return counts.select(*GROUP, F.lit(1).alias("documents"), "tokens")
@@ -62,13 +69,15 @@ def commit(changes: DataFrame, ledger: str, batch_id: str) -> None:
     stamped.write.mode("append").parquet(ledger)
 
 
-def totals(spark: SparkSession, ledger: str) -> DataFrame:
-    """documents and tokens by source, lang and tokenizer over all committed batches.
+def totals(spark: SparkSession, ledger: str, batch_ids: list[str] | None = None) -> DataFrame:
+    """documents and tokens by source, lang and tokenizer over the given batches, or all committed ones.
 
     Groups whose documents have all gone are left out.  Null sources and
     languages are groups of their own.
     """
     rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    if batch_ids is not None:
+        rows = rows.where(F.col("batch_id").isin(batch_ids))
     first = F.min("attempt").over(Window.partitionBy("batch_id"))
     once = rows.withColumn("first_attempt", first).where("attempt = first_attempt")
     summed = once.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
