@@ -217,6 +217,27 @@ def test_main_text(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article>{}</article></div>",
+        "<div class='no-sidebar'><div>{}</div></div>",
+        "<form><main>{}</main></form>",
+        "<div class='widget'><article>{}</article></div>",
+        "<svg class='x'/><article>{}</article>",
+        "<article><div class='ad'/>{}</article>",
+        "<article>{}<section class='comments'><article>I disagree.</article></section></article>",
+        "<article>{}</article><aside><article>Another story.</article></aside><div class='site-footer'>Imprint</div>",
+    ],
+)
+def test_main_text_inside_elements_named_like_furniture(page):
+    tree = html_text.train_tree(*(np.array(part, float) for part in zip(*html_text.LABELLED)))
+    text = "Work by others\n\n" + "Many words about the work that others did before. " * 5
+    heading, body = text.split("\n\n")
+    found = html_text.main_text(page.format(f"<h2 id='related-work'>{heading}</h2><p id='p1'>{body}</p>"), tree)
+    assert found == text.strip()
+
+
 def test_token_ledger_counts_a_repeated_commit_once(spark, docs, tmp_path):
     counts = token_rollup.token_counts(docs, vocabulary_path(), "v1").cache()
     some = counts.where("doc_id % 3 = 0")

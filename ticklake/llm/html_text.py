@@ -29,22 +29,44 @@ INLINE = frozenset(
 UNNESTED = frozenset("br hr img input link meta source wbr area base col embed track p li dt dd tr td th option".split())
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
-#: Words in a class, id or role that mark menus, adverts, notices and comments.
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|widget|cookies?|consent|"
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Furniture elements that may hold teasers or comments marked as articles of their own.
+ASIDE = frozenset("nav footer aside dialog menu".split())
+_FURNITURE_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|widget|cookies?|consent|"
     r"notice|alert|popup|modal|newsletter|subscri\w*|signup|comments?|disqus|respond|replies|footer|masthead|toolbar|"
-    r"share|sharing|social|related|recommended|pagination|complementary|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+    r"share|sharing|social|related|recommended|pagination|complementary|contentinfo|search)"
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+#: Classes, ids and roles of menus, adverts, notices and comments; all words of a name must fit, as in cookie-notice or site-footer.
+FURNITURE_NAME = re.compile(
+    rf"(?:(?:site|primary|secondary)[_-]+)?{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|posts|articles|links|list|items?|bar|box|body))*", re.I
+)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+UNQUOTED_END = re.compile(r"""=\s*[^\s"']+$""")
 PARTS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:{UNSEEN})\b(?:\"[^\"]*\"|'[^']*'|/(?!>)|[^>\"'/])*+/>"
+    rf"|<(?P<unseen>{UNSEEN})\b[^>]*>.*?(?:</(?P=unseen)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*[^>]*)>?"""
     r"|<[!?/][^>]*>?|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
 
 
+def is_self_closed(attributes: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value."""
+    return attributes.endswith("/") and not UNQUOTED_END.search(attributes)
+
+
+def has_furniture_name(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role names furniture; a heading's id only repeats its text."""
+    return any(
+        FURNITURE_NAME.fullmatch(name)
+        for kind, names in NAMES.findall(attributes)
+        if not (tag in HEADINGS and kind.lower() == "id")
+        for name in names.strip("\"'").split()
+    )
+
+
 class Block(NamedTuple):
     text: str
     linked: int
@@ -143,12 +165,12 @@ def text_blocks(page: str) -> list[Block]:
             texts.append(html.unescape(part["text"]))
             linked += len(texts[-1]) if in_link else 0
         elif tag == "a":
-            in_link = not part["end"]
+            in_link = not part["end"] and not is_self_closed(part["attributes"])
         elif tag in INLINE:
             texts.append(" " if tag == "br" else "")
         elif tag:
             finish()
-            if tag in UNNESTED:
+            if tag in UNNESTED or (not part["end"] and is_self_closed(part["attributes"])):
                 continue
             if part["end"]:
                 depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
@@ -157,7 +179,9 @@ def text_blocks(page: str) -> list[Block]:
                     in_link = False
                 continue
             _, in_article, in_furniture = open_elements[-1] if open_elements else ("", False, False)
-            named = any(FURNITURE_NAMES.search(name.strip("\"'")) for name in NAMES.findall(part["attributes"]))
+            if tag == "main" or (tag == "article" and not any(name in ASIDE or name == "article" for name, *_ in open_elements)):
+                in_furniture = False
+            named = has_furniture_name(tag, part["attributes"])
             is_furniture = tag in FURNITURE or (tag == "header" and not in_article) or (named and tag not in ("html", "body"))
             open_elements.append((tag, in_article or tag in ARTICLE, in_furniture or is_furniture))
     finish()
