@@ -303,6 +303,27 @@ def test_license_scan(spark, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_license_notices_across_lines(spark):
+    """Usual wrappings of two notices, in the middle of made-up text, and the words of notices scattered over a long line."""
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal'
+    )
+    bsd = (
+        " * Redistribution and use in source and binary forms, with or without\n"
+        " * modification, are permitted provided that the following conditions are met:"
+    )
+    filler = " ".join(f"w{n}" for n in range(40))
+    scattered = " ".join(f"{word} x y z" for _, notice in license_scan.NOTICES for word in notice.split())
+    expected = {scattered: ""}
+    for before in range(0, 40, 3):
+        start = " ".join(filler.split()[:before])
+        expected |= {f"{start}\n{mit}\n{filler}": "mit", f"{start} {bsd}": "bsd", f"{start} released under the terms of the MIT\nlicense": "mit"}
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_quality_rules(spark, docs, rows, no_docs):
     draw = random.Random(6)
     good = [" ".join(f"v{draw.randint(0, 9999)}" for _ in range(60)) for _ in range(90)]

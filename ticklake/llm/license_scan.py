@@ -1,11 +1,13 @@
 """Finding license notices by an exact set-similarity join.
 
-Every line of a document is a block.  A block matches a notice when it holds
-at least ``CONTAINMENT`` of the notice's distinct words.  Words are ordered by
-their frequency in the corpus, rarest first, so a matching block must share
-one of the notice's first few words (prefix filter), have enough words left at
-all (length filter) and enough of them after the shared one (positional
-filter).  The pairs that pass are compared in full.
+A notice is found where a run of consecutive words, half as long again as the
+notice, holds at least ``CONTAINMENT`` of its distinct words; line breaks don't
+matter.  The blocks of the join are overlapping runs, long enough that each such
+run lies within one of them.  Words are ordered by their frequency in the
+corpus, rarest first, so a matching block must share one of the notice's first
+few words (prefix filter), have enough words left at all (length filter) and
+enough of them after the shared one (positional filter).  In the pairs that pass,
+the notice is compared with every run of the block.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ NOTICES = [
     ("public-domain", "this work has been dedicated to the public domain"),
 ]
 CONTAINMENT = 0.9
+#: Length of the run of words that may hold a notice, in lengths of the notice.
+SPREAD = 1.5
 #: Between words: ASCII other than digits and letters.
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -58,15 +62,15 @@ def phrase_places(text_words: Column, phrase: str) -> Column:
 def notice_prefixes(blocks: DataFrame, notices: list[tuple[str, str]], containment: float) -> tuple[list[str], DataFrame]:
     """The notices' words from the rarest in the corpus on, and each notice's prefix with its filters' bounds."""
     universe = {word for _, notice in notices for word in notice.split()}
-    counted = blocks.select(F.explode("known").alias("word")).where(F.col("word").isin(*universe)).groupBy("word").count()
+    counted = blocks.select(F.explode(F.array_distinct("words")).alias("word")).where(F.col("word").isin(*universe)).groupBy("word").count()
     seen = {row["word"]: row["count"] for row in counted.collect()}
     ordered = sorted(universe, key=lambda word: (seen.get(word, 0), word))
     rows = []
     for label, notice in notices:
         mine = [word for word in ordered if word in notice.split()]
         need = least_shared(notice, containment)
-        rows += [(label, mine, need, word, at) for at, word in enumerate(mine[: len(mine) - need + 1])]
-    schema = "label string, notice_words array<string>, need int, word string, notice_at int"
+        rows += [(label, mine, need, run_length(notice), word, at) for at, word in enumerate(mine[: len(mine) - need + 1])]
+    schema = "label string, notice_words array<string>, need int, run int, word string, notice_at int"
     return ordered, blocks.sparkSession.createDataFrame(rows, schema)
 
 
@@ -75,29 +79,49 @@ def least_shared(notice: str, containment: float) -> int:
     return ceil(containment * len(set(notice.split())) - 1e-9)
 
 
+def run_length(notice: str) -> int:
+    """How many consecutive words may hold the notice."""
+    return ceil(SPREAD * len(notice.split()))
+
+
+def may_match(block: Column) -> Column:
+    """Whether a block of words holds enough of any notice's words, wherever they stand in it."""
+    universe = F.array(*[F.lit(word) for word in sorted({word for _, notice in NOTICES for word in notice.split()})])
+
+    def enough(known: Column) -> Column:
+        found = F.lit(False)
+        for _, notice in NOTICES:
+            shared = F.array_intersect(known, F.array(*[F.lit(word) for word in sorted(set(notice.split()))]))
+            found = found | (F.size(shared) >= least_shared(notice, CONTAINMENT))
+        return (F.size(known) >= min(least_shared(notice, CONTAINMENT) for _, notice in NOTICES)) & found
+
+    return let(F.array_intersect(universe, block), enough)
+
+
 def similar_blocks(
     blocks: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """Every pair of a block and a notice that reaches the containment, with its value.
+    """Every pair of a block and a notice that reaches the containment in a run of the block, with its highest value.
 
-    ``blocks`` has an id column ``row`` and ``known``, the distinct words of
-    the block that may occur in a notice.  The notices are a short list held in
+    ``blocks`` has an id column ``row`` and ``words``, the block's words in order.  The notices are a short list held in
     code, so their prefixes are broadcast.  Returns row, label and containment;
     a pair that shares several words of the prefix comes once for each.
     """
     ordered, prefixes = notice_prefixes(blocks, notices, containment)
-    sorted_blocks = blocks.select("row", F.array_intersect(F.array(*map(F.lit, ordered)), F.col("known")).alias("known"))
-    keyed = sorted_blocks.select("row", "known", F.posexplode("known").alias("at", "word"))
+    sorted_blocks = blocks.select("row", "words", F.array_intersect(F.array(*map(F.lit, ordered)), F.col("words")).alias("known"))
+    keyed = sorted_blocks.select("row", "words", "known", F.posexplode("known").alias("at", "word"))
     # Up to the shared word at most the smaller number of words before it is common, after it likewise.
     possible = F.least("at", "notice_at") + F.least(
         F.size("known") - F.col("at"), F.size("notice_words") - F.col("notice_at")
     )
-    shared = F.size(F.array_intersect("known", "notice_words"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - F.col("run") + 1))
+    in_runs = F.transform(starts, lambda at: F.size(F.array_intersect("notice_words", F.slice("words", at, F.col("run")))))
     return (
         keyed.join(F.broadcast(prefixes), "word")
         .where((F.size("known") >= F.col("need")) & (possible >= F.col("need")))
-        .where(shared >= F.col("need"))
-        .select("row", "label", (shared / F.size("notice_words")).alias("containment"))
+        .withColumn("shared", F.array_max(in_runs))
+        .where("shared >= need")
+        .select("row", "label", (F.col("shared") / F.size("notice_words")).alias("containment"))
     )
 
 
@@ -110,29 +134,22 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     containment found; a phrase counts as 1.  Null and empty texts have no
     words.  Repeated rows are scanned and reported each.
     """
-    universe = F.array(*[F.lit(word) for word in sorted({word for _, notice in NOTICES for word in notice.split()})])
-    fewest = min(least_shared(notice, CONTAINMENT) for _, notice in NOTICES)
-
-    def scan(lines: Column) -> Column:
-        blocks = F.filter(
-            F.transform(lines, lambda line: F.array_intersect(universe, line)), lambda block: F.size(block) >= fewest
-        )
-        return let(
-            F.flatten(lines),
-            lambda w: F.struct(
-                F.size(w).cast("long").alias("n_words"),
-                *[phrase_places(w, phrase).alias(label) for phrase, label in PHRASES.items()],
-                blocks.alias("blocks"),
-            ),
+    longest = max(run_length(notice) for _, notice in NOTICES)
+
+    def scan(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(w)), F.lit(longest))
+        return F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            *[phrase_places(w, phrase).alias(label) for phrase, label in PHRASES.items()],
+            F.filter(F.transform(starts, lambda at: F.slice(w, at, 2 * longest)), may_match).alias("blocks"),
         )
 
-    lines = F.transform(F.split(whole_text(), "\n", -1), license_words)
     scanned = stored(
-        docs.select("doc_id", F.monotonically_increasing_id().alias("row"), let(lines, scan).alias("found")).select(
+        docs.select("doc_id", F.monotonically_increasing_id().alias("row"), let(license_words(whole_text()), scan).alias("found")).select(
             "doc_id", "row", "found.*"
         )
     )
-    similar = similar_blocks(scanned.select("row", F.explode("blocks").alias("known")))
+    similar = similar_blocks(scanned.select("row", F.explode("blocks").alias("words")))
     notices = similar.groupBy("row").agg(F.collect_set("label").alias("similar"), F.max("containment").alias("containment"))
 
     base = F.array_compact(F.array(*[F.when(F.size(F.col(f"`{label}`")) > 0, F.lit(label)) for label in PHRASES.values()]))
