@@ -101,6 +101,20 @@ def test_near_duplicates(docs, rows, no_docs, monkeypatch):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+def test_documents_with_repeated_or_missing_ids_stay(spark):
+    alike = " ".join(f"a{n}" for n in range(60))
+    rows = [(None, f"text number {n} of its own", "s") for n in range(6)] + [(7, f"another text {n} with one id", "s") for n in range(4)]
+    rows += [(None, alike, "s"), (3, alike, "s"), (2, f"{alike} more", "s"), (None, f"{alike} b1 b2 b3", "s"), (None, None, "s"), (7, " ", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {tuple(r) for r in exact_dedup.drop_exact_duplicates(docs).collect()} == {r for r in rows if r != (None, alike, "s")}
+    groups = near_duplicates.near_duplicates(docs).where("n_shingles > 50").collect()
+    assert Counter((r.doc_id, r.component_id) for r in groups) == {(None, 2): 2, (3, 2): 1, (2, 2): 1}
+    expected = Counter(rows[:10] + rows[12:13] + rows[14:])
+    assert Counter(map(tuple, near_duplicates.keep_one_of_each(docs.unionByName(docs)).collect())) == expected
+    # One source is taken whole, so every row stays once.
+    assert Counter(map(tuple, mixing.repeat_to_mix(docs.where("length(trim(text)) > 0")).collect())) == Counter(rows[:14])
+
+
 def test_tree_bound_never_loses_a_similar_pair():
     draw = np.random.default_rng(2)
     points = draw.integers(0, 4, (200, 16)).astype(np.int32)

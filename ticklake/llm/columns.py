@@ -55,9 +55,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def by_id(docs: DataFrame) -> DataFrame:
-    """One row per doc_id: ``id`` (null ids share one number) and the whole document as ``row``."""
+    """One row per doc_id and text: ``id`` (null ids share one number), ``digest`` of the text and the whole document as ``row``."""
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
-    return docs.select(ids, F.struct(*docs.columns).alias("row")).dropDuplicates(["id"])
+    digest = text_digest(F.col("text")).alias("digest")
+    return docs.select(ids, digest, F.struct(*docs.columns).alias("row")).dropDuplicates(["id", "digest"])
 
 
 def bitmap(ids: DataFrame, bits: int) -> np.ndarray:

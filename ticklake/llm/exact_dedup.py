@@ -175,6 +175,7 @@ def exact_duplicates(docs: DataFrame, keys_per_shard: int = 200_000) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without exact repeats, with all their columns; rows that share a doc_id count as one document."""
-    keep = exact_duplicates(docs).where("kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"))
-    return by_id(docs).join(keep, "id", "left_semi").select("row.*")
+    """The documents without exact repeats, with all their columns; one row of each text stays, whatever ids repeat or are null."""
+    ids, digest = F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.unhex("text_sha256").alias("digest")
+    keep = exact_duplicates(docs).where("kept").select(ids, digest)
+    return by_id(docs).join(keep, ["id", "digest"], "left_semi").select("row.*")

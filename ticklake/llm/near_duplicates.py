@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ticklake.llm.columns import NO_ID, bitmap, by_id, in_bitmap, stored, whole_text
+from ticklake.llm.columns import NO_ID, bitmap, by_id, in_bitmap, stored, text_digest, whole_text
 from ticklake.llm.components import components
 from ticklake.llm.shingles import mix, shingle_sets
 
@@ -55,14 +55,14 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(total * np.uint64(31) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def _map_texts(docs: DataFrame, make: Callable[[np.ndarray, list[np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
-    """Applies ``make`` to the ids and shingle sets of some texts at a time."""
+def _map_texts(docs: DataFrame, make: Callable[[pa.RecordBatch, list[np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
+    """Applies ``make`` to the rows and shingle sets of some texts at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, AT_ONCE):
                 part = batch.slice(start, AT_ONCE)
-                yield make(part["id"].to_numpy(), [*shingle_sets(part["text"])])
+                yield make(part, [*shingle_sets(part["text"])])
 
     return docs.mapInArrow(run, schema)
 
@@ -74,7 +74,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     time and loses nothing.
     """
 
-    def count(_: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def count(_: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(sets), return_counts=True)
         often = counts >= FREQUENT_TOGETHER
         return pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": counts[often].astype(np.int64)})
@@ -92,7 +92,7 @@ def cells(docs: DataFrame) -> DataFrame:
     """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
-    def enter(_: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def enter(_: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         known = np.append(frequent.value, np.uint64(2**64 - 1))
         sets = [shingles for shingles in sets if len(shingles)]
         every = np.concatenate([*sets, np.zeros(0, np.uint64)])
@@ -117,20 +117,22 @@ def shared_cells(docs: DataFrame) -> DataFrame:
 
 
 def name_classes(docs: DataFrame) -> DataFrame:
-    """id, n, name and point of each document's class."""
+    """id, doc_id and digest of each document, and n, name and point of its class."""
 
-    def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def make(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         points = [np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in sets]
         return pa.RecordBatch.from_pydict(
             {
-                "id": ids,
+                "id": rows["id"],
+                "doc_id": rows["doc_id"],
+                "digest": rows["digest"],
                 "n": np.array([len(shingles) for shingles in sets], np.int64),
                 "name": np.array([set_name(shingles) for shingles in sets], np.int64),
                 "point": [np.minimum(point, FULL_COUNT).astype(np.uint8).tobytes() for point in points],
             }
         )
 
-    return _map_texts(docs, make, "id long, n long, name long, point binary")
+    return _map_texts(docs, make, "id long, doc_id long, digest binary, n long, name long, point binary")
 
 
 def as_points(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -157,7 +159,7 @@ def within_bound(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def chosen_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """name and shingles of the documents whose ``id`` is in ``chosen``.
+    """name and shingles of the classes in ``chosen``, each read from the document with its ``id``.
 
     A bitmap of fixed size, broadcast to all tasks, keeps most other texts from
     being hashed or moved; the join that follows removes the rest.
@@ -168,23 +170,24 @@ def chosen_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(in_bitmap(wanted.value, batch["id"].to_numpy())))
 
-    def make(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def make(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
         values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
         names = np.array([set_name(shingles) for shingles in sets], np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.array(names), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+            [rows["id"], pa.array(names), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
             ["id", "name", "shingles"],
         )
 
     picked = docs.mapInArrow(pick, "id long, text string")
-    return _map_texts(picked, make, "id long, name long, shingles array<long>").join(chosen, "id", "left_semi").drop("id")
+    sets = _map_texts(picked, make, "id long, name long, shingles array<long>")
+    return sets.join(chosen, ["id", "name"], "left_semi").dropDuplicates(["id", "name"]).drop("id")
 
 
 def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar, by comparing them in full."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    sets = stored(chosen_sets(docs, stored(named.join(classes, "name").select("id"))))
+    sets = stored(chosen_sets(docs, stored(named.join(classes, "name").select("id", "name"))))
     compared = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return compared.where(shared >= least_shared(F.size("of_a"), F.size("of_b"))).select("a", "b")
@@ -269,22 +272,23 @@ def unconnected_pairs(shared: DataFrame, connected: DataFrame, classes: DataFram
     return found.distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The group of near-duplicates that each document belongs to.
+def grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, digest, n_shingles, component and component_id of every row.
 
-    A text is lower-cased (A to Z) and read as its set of distinct five-word
-    shingles; with fewer words, all of them are the one shingle.  Documents are
-    linked when the sets' Jaccard similarity is at least 0.75, and grouped by
-    links over any number of steps.  Null texts and texts without words are
-    linked with nothing.  Rows that share a doc_id count as one document.
-
-    Returns doc_id, n_shingles and component_id, the least doc_id of the group.
+    ``component`` names the group also where no document in it has an id; it
+    is null for texts without words.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), whole_text().alias("text"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    # Ids may repeat or be null, so documents are told apart by their texts too.
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("id"), doc_id, text_digest(F.col("text")).alias("digest"), whole_text().alias("text")
+    )
+    texts = rows.select("id", "text")
 
-    named = stored(name_classes(texts))
-    copies = named.where("n > 0").groupBy("name").agg(F.min("id").alias("id"))
-    classes = stored(copies.join(named, ["id", "name"]).dropDuplicates(["id"]))
+    named = stored(name_classes(rows))
+    copies = named.where("n > 0").groupBy("name").agg(F.min("id").alias("id"), F.min("doc_id").alias("least_id"))
+    points = named.select("id", "name", "n", "point")
+    classes = stored(copies.join(points, ["id", "name"]).dropDuplicates(["id", "name"]))
     shared = stored(shared_cells(texts))
 
     to_first = shared.where("name != first").select(F.col("first").alias("a"), F.col("name").alias("b")).distinct()
@@ -295,18 +299,41 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     least = (
         classes.join(groups, "name")
         .groupBy("component")
-        .agg(F.min("id").alias("least"))
+        .agg(F.min("least_id").alias("least"))
         .join(groups, "component")
-        .select("name", "least")
+        .select("name", "component", "least")
+    )
+    by_class = classes.join(least, "name", "left").select(
+        "name", F.coalesce("component", "name").alias("component"), F.coalesce("least", "least_id").alias("component_id")
     )
-    by_class = classes.join(least, "name", "left").select("name", F.coalesce("least", "id").alias("component_id"))
-    alone = F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id")
-    grouped = named.join(by_class, "name", "left").select("id", F.col("n").alias("n_shingles"), alone)
-    doc_id, component_id = (F.when(F.col(c) != NO_ID, F.col(c)) for c in ("id", "component_id"))
-    return grouped.select(doc_id.alias("doc_id"), "n_shingles", component_id.alias("component_id"))
+    alone = F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    return named.join(by_class, "name", "left").select("doc_id", "digest", F.col("n").alias("n_shingles"), "component", alone)
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """The group of near-duplicates that each document belongs to.
+
+    A text is lower-cased (A to Z) and read as its set of distinct five-word
+    shingles; with fewer words, all of them are the one shingle.  Documents are
+    linked when the sets' Jaccard similarity is at least 0.75, and grouped by
+    links over any number of steps.  Null texts and texts without words are
+    linked with nothing.  Every row is a document, also where ids repeat.
+
+    Returns doc_id, n_shingles and component_id, the least doc_id of the group
+    (null if none of its documents has one).
+    """
+    return grouped(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: the one with the least doc_id of each group stays, with all its columns."""
-    found = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return by_id(docs).join(found.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id")), "id", "left_semi").select("row.*")
+    """The documents without near-duplicates: the one with the least doc_id of each group stays, with all its columns.
+
+    Documents without an id stay only where no other of the group has one.
+    Texts without words all stay; rows that repeat a doc_id with the same text
+    count as one.
+    """
+    found = stored(grouped(docs).select("n_shingles", "component", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "digest"))
+    order = F.struct(F.col("id") == NO_ID, "id", "digest")
+    first = found.where("n_shingles > 0").groupBy("component").agg(F.min(order).alias("first")).select("first.id", "first.digest")
+    keep = first.unionByName(found.where("n_shingles = 0").select("id", "digest"))
+    return by_id(docs).join(keep, ["id", "digest"], "left_semi").select("row.*")
