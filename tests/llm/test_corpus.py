@@ -353,3 +353,9 @@ def test_quality_rules(spark, docs, rows, no_docs):
         assert (row.n_words, row.n_repeat_words) == (len(words), len(again))
         assert row.kept == (len(words) >= 20 and 100 * len(again) <= 30 * len(words))
     assert quality_rules.judge_quality(no_docs, labels).count() == 0
+
+
+def test_repetitive_documents_go_without_labels(spark):
+    docs = spark.createDataFrame([(1, "again " * 400), (2, "short text"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs, labels).collect()} == {2, 3}

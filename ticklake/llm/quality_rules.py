@@ -150,6 +150,11 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     return {name: np.array([row[name] for row in found], float if name in FEATURES else int) for name in rows.columns}
 
 
+def repeats_itself() -> Column:
+    """Whether over 30 % of a text's words are in repeated windows."""
+    return 100 * F.col("n_repeat_words") > 30 * F.col("n_words")
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The statistics of every document, base_failed and kept.
 
@@ -158,12 +163,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and empty texts have no words and fail.  Repeated rows are judged each.
     """
     rules = learn_rules(labelled_rows(docs, labels))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    failed = (F.col("n_words") < 20) | repeats_itself()
     return statistics(docs).withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
+    """The documents that the rules keep and that don't repeat themselves, with all their columns.
+
+    Short documents stay unless a rule rejects them.
+    """
     rules = learn_rules(labelled_rows(docs, labels))
     whole = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return statistics(whole, carry="row").where(verdict(rules)).select("row.*")
+    return statistics(whole, carry="row").where(~repeats_itself() & verdict(rules)).select("row.*")
