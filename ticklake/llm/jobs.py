@@ -9,7 +9,21 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import bpe, exact_dedup, html_text, language_model, license_scan, mixing, near_duplicates, quality_rules, repeated_passages, token_rollup
+from ticklake.llm import (
+    bpe,
+    centroid_clusters,
+    exact_dedup,
+    html_text,
+    language_model,
+    license_scan,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_passages,
+    token_rollup,
+    vector_codes,
+)
 from ticklake.llm.columns import read, stored
 from ticklake.session import scratch_path
 
@@ -87,3 +101,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that repeat in the corpus."""
     return repeated_passages.remove_repeats(read(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for each embedding, with the error it makes."""
+    return vector_codes.compress_vectors(read(spark, folder, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    return packing.pack_documents(read(spark, folder, "documents"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding and its distance to the centroid."""
+    return centroid_clusters.cluster_vectors(read(spark, folder, "embeddings"))
