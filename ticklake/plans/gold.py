@@ -141,6 +141,37 @@ def select_series(ticks: DataFrame, pair: str, time_name: str, price_name: str)
     )
 
 
+def matched_ticks(silver: DataFrame, left: str = "XBTUSD", right: str = "ETHUSD", tolerance_seconds: int = 30) -> DataFrame:
+    """Ticks of two pairs matched in time: ``left_time``, ``btc_price``, ``right_time`` and ``eth_price``."""
+    return band_join(
+        select_series(silver, left, "left_time", "btc_price"),
+        select_series(silver, right, "right_time", "eth_price"),
+        "left_time",
+        "right_time",
+        tolerance_seconds,
+    )
+
+
+def earliest_matched() -> list[Column]:
+    """Aggregates of matches: the earliest tick on either side with its price, even a null one."""
+    return [
+        F.min(F.struct("left_time", "btc_price")).alias("left_start"),
+        F.min(F.struct("right_time", "eth_price")).alias("right_start"),
+    ]
+
+
+def rebase_matches(matched: DataFrame, left_base: Column, right_base: Column) -> DataFrame:
+    """Comparison rows: both prices of each match as they are and rebased to 100; a null or zero base nulls its column."""
+    return matched.select(
+        F.col("left_time").alias("ingested_at"),
+        "btc_price",
+        "eth_price",
+        ratio_to(F.col("btc_price"), left_base).alias("btc_indexed"),
+        ratio_to(F.col("eth_price"), right_base).alias("eth_indexed"),
+        utc_date(F.col("left_time")).alias("event_date"),
+    ).select(*COMPARISON_COLUMNS)
+
+
 def indexed_comparison(
     silver: DataFrame,
     left: str = "XBTUSD",
@@ -149,25 +180,14 @@ def indexed_comparison(
 ) -> DataFrame:
     """Two assets matched in time and each rebased to 100 at its earliest matched tick.
 
-    The bases are one-row aggregates of the matches, evaluated once as scalar
-    subqueries.  A null or zero base nulls its column.  Nothing is rounded and
-    no correlation coefficient is computed.
+    Both bases come from one aggregate of the matches, a scalar subquery.
+    Nothing is rounded and no correlation coefficient is computed.
     """
-    lt = select_series(silver, left, "__lt", "btc_price")
-    rt = select_series(silver, right, "__rt", "eth_price")
-    matched = band_join(lt, rt, "__lt", "__rt", tolerance_seconds)
-    # Both bases are scalar subqueries over the same matches, so they share
-    # its shuffle and neither is nested inside the other.
-    base_left = matched.select(F.min_by("btc_price", "__lt")).scalar()
-    base_right = matched.select(F.min_by("eth_price", "__rt")).scalar()
-    return matched.select(
-        F.col("__lt").alias("ingested_at"),
-        "btc_price",
-        "eth_price",
-        ratio_to(F.col("btc_price"), base_left).alias("btc_indexed"),
-        ratio_to(F.col("eth_price"), base_right).alias("eth_indexed"),
-        utc_date(F.col("__lt")).alias("event_date"),
-    ).select(*COMPARISON_COLUMNS)
+    matched = matched_ticks(silver, left, right, tolerance_seconds)
+    starts = matched.select(F.struct(*earliest_matched())).scalar()
+    return rebase_matches(
+        matched, starts.getField("left_start").getField("btc_price"), starts.getField("right_start").getField("eth_price")
+    )
 
 
 def comparison_all_pairs(silver: DataFrame, left: str = "XBTUSD", tolerance_seconds: int = 30) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.timecols import shift_minutes
-from ticklake.plans.silver import SILVER_BUCKET_SECONDS, _finish
+from ticklake.plans.silver import SILVER_BUCKET_SECONDS, finish_gaps
 from ticklake.operators.series import BUCKET, with_bucket, with_previous_time
 from ticklake.schemas import SILVER_COLUMNS
 
@@ -48,4 +48,4 @@ def repair_gaps(stored_silver: DataFrame, bucket_seconds: int = SILVER_BUCKET_SE
     """
     base = stored_silver.drop("previous_ingested_at", "seconds_since_last_tick")
     bucketed = with_bucket(base, "ingested_at", bucket_seconds).repartition("pair", BUCKET)
-    return _finish(with_previous_time(bucketed, "pair", "ingested_at", "previous_ingested_at")).select(*SILVER_COLUMNS)
+    return finish_gaps(with_previous_time(bucketed, "pair", "ingested_at", "previous_ingested_at")).select(*SILVER_COLUMNS)

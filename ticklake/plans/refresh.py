@@ -1,29 +1,7 @@
-"""Bringing silver and the four gold tables up to date.
-
-A full build writes every table from all bronze.  An incremental refresh
-takes only new bronze rows and touches only what they change:
-
-=================  ===========================================================
-table              rows replaced for new ticks at x
-=================  ===========================================================
-silver             the new keys (merged with stored copies by the silver
-                   rule) and every stored tick whose previous tick changed
-gold_ohlc_interval the windows holding a changed tick
-gold_alerts        ticks of the same pair in [x, x + look-back + gap], read
-                   with that much context before them; stale alerts deleted
-gold_correlation   all rows, only when a compared pair changed (a new tick
-                   may move the bases)
-gold_vwap_analysis the changed keys
-=================  ===========================================================
-
-Each replacement rewrites only the date partitions it touches, so a run
-with no new rows changes nothing and every run leaves the tables equal to a
-full build over the bronze rows seen so far.
-"""
+"""Building silver and the four gold tables in full, and gold again for chosen dates."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -31,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.timecols import shift_minutes
-from ticklake.operators.series import BUCKET, with_bucket, with_previous_time
-from ticklake.plans import gold, quality
-from ticklake.plans.silver import SILVER_BUCKET_SECONDS, _finish, dedupe_ticks, silver_columns, silver_prices
+from ticklake.plans import bookkeeping, gold, quality
+from ticklake.plans.silver import silver_prices
 from ticklake.plans.staging import stage_ticks
-from ticklake.schemas import ALERT_COLUMNS, CANDLE_COLUMNS, COMPARISON_COLUMNS, SILVER_COLUMNS
+from ticklake.schemas import SILVER_COLUMNS
 from ticklake.sources import store
+from ticklake.sources.store import table_path
 
 SILVER = "silver_prices"
 CANDLES = "gold_ohlc_interval"
@@ -59,10 +37,6 @@ LAYOUT = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
 def _write(df: DataFrame, root: str, name: str) -> None:
     part, cluster, order = LAYOUT[name]
     store.write_table(df, table_path(root, name), part, cluster, order)
@@ -97,7 +71,8 @@ def build_gold_tables(spark: SparkSession, silver: DataFrame, root: str) -> dict
         COMPARISON: gold.indexed_comparison(silver),
         VWAP: gold.vwap_analysis(silver),
     }
-    run_concurrently([lambda name=name, df=df: _write(df, root, name) for name, df in builds.items()])
+    steps = [lambda name=name, df=df: _write(df, root, name) for name, df in builds.items()]
+    run_concurrently([*steps, lambda: bookkeeping.write_comparison_starts(silver, root)])
     counts.update(table_counts(spark, root, list(builds)))
     return counts
 
@@ -131,126 +106,27 @@ def refresh_full(
     built = silver_prices(stage_ticks(bronze))
     _write(built, root, SILVER)
     silver = spark.read.schema(built.schema).parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
+    bookkeeping.write_tick_index(silver, root)
     checks = quality.silver_checks(silver, tracked).collect()
     rows = [(SILVER, "written", silver.count())]
+    number, _ = bookkeeping.read_pending(spark, root)
+    dates = silver.groupBy("event_date").agg(F.min("ingested_at"), F.max("ingested_at"))
+    bookkeeping.note_pending(spark, root, number + 1, [bookkeeping.Span(*row) for row in dates.collect()])
     if mode == "stop" and quality.failed_checks(checks):
         rows += [(name, "skipped", None) for name in TABLES[1:]]
     else:
         counts = build_gold_tables(spark, silver, root)
+        bookkeeping.note_pending(spark, root, number + 2, [])
         rows += [(name, "written", counts[name]) for name in TABLES[1:]]
-    _store_report(spark, root, checks)
+    store_report(spark, root, checks)
     return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
-def _store_report(spark: SparkSession, root: str, silver_rows: list) -> None:
+def store_report(spark: SparkSession, root: str, silver_rows: list) -> None:
     """Keep the seven check results of a refresh beside the tables."""
-    alerts = store.try_read(spark, table_path(root, ALERTS))
-    if alerts is None:
-        alerts = spark.createDataFrame([], "alert_type string")
-    report = spark.createDataFrame(silver_rows, quality.silver_checks_schema()).unionByName(quality.alert_checks(alerts))
-    report.write.mode("overwrite").parquet(table_path(root, QUALITY))
-
-
-# --- incremental ---------------------------------------------------------------
-
-
-def _merge_silver(spark: SparkSession, root: str, staged_batch: DataFrame) -> DataFrame:
-    """Upsert a staged batch into silver; returns the keys whose values may have changed."""
-    path = table_path(root, SILVER)
-    batch = store.materialise(dedupe_ticks(silver_columns(staged_batch)))
-    if not store.path_exists(spark, path):
-        _write(silver_prices(staged_batch), root, SILVER)
-        return batch.select("pair", "ingested_at", "event_date")
-    stored = store.try_read(spark, path)
-    if stored is None:
-        _write(silver_prices(staged_batch), root, SILVER)
-        return batch.select("pair", "ingested_at", "event_date")
-    stored = stored.select(*SILVER_COLUMNS)
-    dates = [r[0] for r in batch.select("event_date").distinct().collect()]
-    same_keys = stored.filter(F.col("event_date").isin(dates)).join(batch.select("pair", "ingested_at"), ["pair", "ingested_at"], "left_semi")
-    merged_rows = dedupe_ticks(same_keys.select(*batch.columns).unionByName(batch))
-    # Previous tick of every key in the merged table; stored rows whose value
-    # changes are successors of inserted ticks.
-    keys = stored.select("pair", "ingested_at").unionByName(batch.select("pair", "ingested_at")).distinct()
-    keyed = with_bucket(keys, "ingested_at", SILVER_BUCKET_SECONDS).repartition("pair", BUCKET)
-    prev = with_previous_time(keyed, "pair", "ingested_at", "previous_ingested_at").drop(BUCKET)
-    changed_succ = (
-        prev.join(stored.select("pair", "ingested_at", F.col("previous_ingested_at").alias("__old")), ["pair", "ingested_at"])
-        .filter(~F.col("previous_ingested_at").eqNullSafe(F.col("__old")))
-        .select("pair", "ingested_at", "previous_ingested_at")
-        .join(batch.select("pair", "ingested_at"), ["pair", "ingested_at"], "left_anti")
-    )
-    new_rows = merged_rows.join(prev, ["pair", "ingested_at"])
-    succ_rows = stored.drop("previous_ingested_at", "seconds_since_last_tick").join(changed_succ, ["pair", "ingested_at"])
-    updates = _finish(new_rows.unionByName(succ_rows.select(*new_rows.columns)))
-    store.upsert(spark, path, updates, ["pair", "ingested_at"], *LAYOUT[SILVER])
-    return batch.select("pair", "ingested_at", "event_date")
-
-
-def _refresh_candles(spark: SparkSession, root: str, silver: DataFrame, changed: DataFrame, minutes: int = 30) -> None:
-    touched = gold.time_bucket(changed, minutes).select("pair", "window_start").distinct()
-    dates = [r[0] for r in changed.select("event_date").distinct().collect()]
-    day = dt.timedelta(days=1)
-    near = silver.filter(F.col("event_date").isin(sorted({x for d in dates for x in (d - day, d, d + day)})))
-    ticks = gold.time_bucket(near, minutes).join(touched, ["pair", "window_start"], "left_semi")
-    candles = gold.with_candle_change(gold.ohlc_aggregate(ticks)).select(*CANDLE_COLUMNS)
-    store.upsert(spark, table_path(root, CANDLES), candles, ["pair", "window_start"], *LAYOUT[CANDLES])
-
-
-def _refresh_alerts(spark: SparkSession, root: str, silver: DataFrame, changed: DataFrame) -> None:
-    span = LOOKBACK + MAX_GAP
-    ranges = changed.groupBy("pair").agg(F.min("ingested_at").alias("__lo"), F.max("ingested_at").alias("__hi"))
-    ctx = silver.join(ranges, "pair").filter(
-        (F.col("ingested_at") >= shift_minutes(F.col("__lo"), -span)) & (F.col("ingested_at") <= shift_minutes(F.col("__hi"), span))
-    )
-    in_scope = (F.col("ingested_at") >= F.col("__lo")) & (F.col("ingested_at") <= shift_minutes(F.col("__hi"), span))
-    scope = ctx.filter(in_scope).select("pair", F.col("ingested_at").alias("alert_time"), "event_date")
-    alerts = gold.price_alerts(ctx.drop("__lo", "__hi"))
-    alerts = alerts.join(scope.select("pair", "alert_time"), ["pair", "alert_time"], "left_semi").select(*ALERT_COLUMNS)
-    store.replace_range(spark, table_path(root, ALERTS), alerts, scope, ["pair", "alert_time"], *LAYOUT[ALERTS])
-
-
-def _refresh_comparison(spark: SparkSession, root: str, silver: DataFrame, changed: DataFrame) -> None:
-    if changed.filter(F.col("pair").isin(*COMPARED_PAIRS)).limit(1).count() == 0 and (
-        store.try_read(spark, table_path(root, COMPARISON)) is not None
-    ):
-        return
-    rows = store.materialise(gold.indexed_comparison(silver).select(*COMPARISON_COLUMNS))
-    _write(rows, root, COMPARISON)
-
-
-def _refresh_vwap(spark: SparkSession, root: str, silver: DataFrame, changed: DataFrame) -> None:
-    dates = [r[0] for r in changed.select("event_date").distinct().collect()]
-    rows = silver.filter(F.col("event_date").isin(dates)).join(changed.select("pair", "ingested_at"), ["pair", "ingested_at"], "left_semi")
-    store.upsert(spark, table_path(root, VWAP), gold.vwap_analysis(rows), ["pair", "ingested_at"], *LAYOUT[VWAP])
-
-
-def refresh_incremental(
-    spark: SparkSession,
-    new_bronze: DataFrame,
-    tracked: DataFrame | None,
-    root: str,
-    mode: str = "report_only",
-    gold_tables: Sequence[str] = (CANDLES, ALERTS, COMPARISON, VWAP),
-    count: bool = True,
-) -> dict[str, int]:
-    """Bring silver and ``gold_tables`` up to date with ``new_bronze``.
-
-    Returns row counts after the run (empty when ``count`` is false).  Without
-    a tracked-pair table the checks are not run.
-    """
-    staged = stage_ticks(new_bronze)
-    if not staged.isEmpty():
-        # The merge checkpoints the deduplicated batch; the changed keys come from it.
-        changed = _merge_silver(spark, root, staged)
-        silver = spark.read.parquet(table_path(root, SILVER)).select(*SILVER_COLUMNS)
-        checks = quality.silver_checks(silver, tracked).collect() if tracked is not None else []
-        if mode == "report_only" or not quality.failed_checks(checks):
-            steps = {CANDLES: _refresh_candles, ALERTS: _refresh_alerts, COMPARISON: _refresh_comparison, VWAP: _refresh_vwap}
-            run_concurrently([lambda f=steps[name]: f(spark, root, silver, changed) for name in gold_tables])
-        if tracked is not None:
-            _store_report(spark, root, checks)
-    return table_counts(spark, root) if count else {}
+    stored = store.read_like(table_path(root, ALERTS), spark.createDataFrame([], "alert_type string"))
+    report = spark.createDataFrame(silver_rows + quality.alert_check_rows(stored), quality.silver_checks_schema())
+    report.coalesce(1).write.mode("overwrite").parquet(table_path(root, QUALITY))
 
 
 def table_counts(spark: SparkSession, root: str, names: Sequence[str] = TABLES) -> dict[str, int]:

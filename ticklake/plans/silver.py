@@ -39,10 +39,11 @@ def with_tick_gaps(ticks: DataFrame, bucket_seconds: int = SILVER_BUCKET_SECONDS
     """
     bucketed = with_bucket(ticks, "ingested_at", bucket_seconds).repartition("pair", BUCKET)
     gaps = with_previous_time(bucketed, "pair", "ingested_at", "previous_ingested_at")
-    return _finish(gaps)
+    return finish_gaps(gaps)
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def finish_gaps(df: DataFrame) -> DataFrame:
+    """Silver rows from ticks with their previous tick time: adds the whole seconds between."""
     return df.withColumn(
         "seconds_since_last_tick", whole_seconds_between(F.col("previous_ingested_at"), F.col("ingested_at"))
     ).select(*SILVER_COLUMNS)
@@ -51,10 +52,10 @@ def _finish(df: DataFrame) -> DataFrame:
 def silver_prices(staged: DataFrame, bucket_seconds: int = SILVER_BUCKET_SECONDS) -> DataFrame:
     """Deduplicated ticks with gaps, from staged rows.
 
-    One shuffle on (pair, hour bucket) serves the duplicate ranking, the
+    One shuffle on (pair, minute bucket) serves the duplicate ranking, the
     previous-tick window and the per-bucket last times.
     """
     ticks = with_bucket(silver_columns(staged), "ingested_at", bucket_seconds).repartition("pair", BUCKET)
     deduped = keep_greatest(ticks, ["pair", BUCKET, "ingested_at"], VALUE_COLUMNS)
     gaps = with_previous_time(deduped, "pair", "ingested_at", "previous_ingested_at")
-    return _finish(gaps)
+    return finish_gaps(gaps)

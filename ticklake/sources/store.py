@@ -21,6 +21,11 @@ from pyspark.storagelevel import StorageLevel
 from ticklake.session import scratch_root
 
 
+def table_path(root: str, name: str) -> str:
+    """Where a table of a group of stored tables lies."""
+    return f"{root.rstrip('/')}/{name}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,6 +48,30 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_like(path: str, rows: DataFrame) -> DataFrame:
+    """The stored table with the columns of ``rows``, or no rows when nothing is stored; reads no file to tell the schema."""
+    if not path_exists(rows.sparkSession, path):
+        return rows.limit(0)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file beside the tables, or None."""
+    if not path_exists(spark, path):
+        return None
+    return "\n".join(row[0] for row in spark.read.text(path).collect())
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one piece, in place of the one before."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def ordered_for_write(df: DataFrame, partition_col: str, cluster_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     keys = [partition_col, *cluster_by, *order_by]
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -111,16 +140,18 @@ def replace_partitions(
     cluster_by: Sequence[str] = ("pair",),
     order_by: Sequence[str] = ("ingested_at",),
 ) -> None:
-    """Make the given date partitions hold exactly ``rows``; leave other dates untouched.
+    """Make the date partitions of ``rows`` hold exactly those rows; leave other dates untouched.
 
-    ``rows`` must already be materialised.  Dates that end up with no rows
-    are rewritten as empty partitions, since an overwrite of present
+    ``rows`` must already be materialised.  Those of ``dates`` that end up with
+    no rows are rewritten as empty partitions, since an overwrite of present
     partitions alone would leave their old files in place.
     """
     rows = rows.select(*[c for c in rows.columns if c != partition_col], partition_col)
     ordered_for_write(rows, partition_col, cluster_by, order_by).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(partition_col).parquet(path)
+    if not dates:
+        return
     present = {r[0] for r in rows.select(partition_col).distinct().collect()}
     data_schema = StructType([f for f in rows.schema.fields if f.name != partition_col])
     for d in dates:
