@@ -6,8 +6,9 @@ cells, one for each such shingle.  A cell's first class is compared with all
 others, which connects most groups of copies at once.  What is left in a cell,
 classes not connected yet, is searched with an R-tree: shingles are hashed into
 groups, the group counts of a class are a point, and the summed minima of two
-points' coordinates bound how many shingles the classes can share.  Every pair
-that passes the bound is compared in full.
+points' coordinates bound how many shingles the classes can share.  A class
+takes a few partners that pass the bound at a time; they are compared in full,
+and what they connect is not searched again.
 """
 
 from __future__ import annotations
@@ -38,8 +39,12 @@ FREQUENT_TOGETHER = 3
 MOST_FREQUENT = 500_000
 #: Size of the bitmap that says which texts a comparison needs.
 BITMAP_BITS = 1 << 24
-#: Rows of a cell that are searched together; larger cells are searched in pairs of blocks.
+#: Rows of a cell that are searched together; larger cells are searched in blocks.
 BLOCK_ROWS = 4096
+#: So many times blocks are searched one by one, before they are searched in pairs.
+BLOCK_TURNS = 2
+#: By this factor more partners are looked for where the first ones were not similar.
+MORE_PARTNERS = 8
 LEAF = 32
 FREQUENT = np.uint64(1 << 63)
 
@@ -136,9 +141,14 @@ def name_classes(docs: DataFrame) -> DataFrame:
 
 
 def as_points(packed: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Packed points as rows of counts; a full count is read as a very large one, so bounds stay on the safe side."""
-    counts = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, GROUPS)
-    return np.where(counts == FULL_COUNT, np.int32(1 << 22), counts).astype(np.int32)
+    """Packed points as rows of counts."""
+    return np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, GROUPS)
+
+
+def most_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets behind two points share at most; no limit where both have a full count."""
+    least = np.minimum(a, b)
+    return np.where((least == FULL_COUNT).any(axis=-1), np.int64(1 << 40), least.sum(axis=-1, dtype=np.int64))
 
 
 def within_bound(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -150,7 +160,7 @@ def within_bound(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = np.minimum(as_points(batch["point_a"]), as_points(batch["point_b"])).sum(axis=1, dtype=np.int64)
+            shared = most_shared(as_points(batch["point_a"]), as_points(batch["point_b"]))
             sizes = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
             passed = pa.array(shared * (100 + PERCENT) >= sizes * PERCENT)
             yield batch.select(["a", "b"]).filter(passed)
@@ -194,65 +204,102 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> Data
 
 
 class Node(NamedTuple):
-    """A part of an R-tree: the smallest set in it, the largest count in each group, and its rows or parts."""
+    """A part of an R-tree: the smallest set in it, the largest count in each group, its component if it has just one, and its rows or parts."""
 
     least: int
     most: np.ndarray
+    component: int | None
     rows: np.ndarray
     parts: list[Node]
 
 
-def build_tree(sizes: np.ndarray, points: np.ndarray, rows: np.ndarray) -> Node:
+class Cell(NamedTuple):
+    """Rows searched together: set sizes, points and components, and how many partners each row still looks for."""
+
+    sizes: np.ndarray
+    points: np.ndarray
+    component: np.ndarray
+    wanted: np.ndarray
+
+
+def build_tree(cell: Cell, rows: np.ndarray) -> Node:
     """An R-tree over some rows, split by the size of the sets and then by the widest coordinate."""
-    mine = points[rows]
+    mine, sizes = cell.points[rows], cell.sizes[rows]
+    first = cell.component[rows[0]]
+    component = int(first) if (cell.component[rows] == first).all() else None
     if len(rows) <= LEAF:
-        return Node(int(sizes[rows].min()), mine.max(axis=0), rows, [])
+        return Node(int(sizes.min()), mine.max(axis=0), component, rows, [])
     spread = mine.max(axis=0) - mine.min(axis=0)
-    by_size = sizes[rows].max() > 1.1 * sizes[rows].min()
-    order = rows[np.argsort(sizes[rows] if by_size else mine[:, spread.argmax()], kind="stable")]
-    parts = [build_tree(sizes, points, half) for half in np.array_split(order, 2)]
-    return Node(min(p.least for p in parts), np.maximum(parts[0].most, parts[1].most), rows, parts)
+    by_size = sizes.max() > 1.1 * sizes.min()
+    order = rows[np.argsort(sizes if by_size else mine[:, spread.argmax()], kind="stable")]
+    parts = [build_tree(cell, half) for half in np.array_split(order, 2)]
+    return Node(min(p.least for p in parts), np.maximum(parts[0].most, parts[1].most), component, rows, parts)
 
 
-def tree_pairs(a: Node, b: Node, sizes: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of two trees whose bound on the shared shingles is high enough."""
-    if np.minimum(a.most, b.most).sum(dtype=np.int64) * (100 + PERCENT) < PERCENT * (a.least + b.least):
+def tree_pairs(a: Node, b: Node, cell: Cell) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Partners outside their component for the rows of two trees, no more than each row wants.
+
+    Partners are rows whose bound on the shared shingles is high enough; those
+    with the highest share come first.
+    """
+    if a.component is not None and a.component == b.component:
+        return
+    if not (cell.wanted[a.rows].any() or cell.wanted[b.rows].any()):
+        return
+    if most_shared(a.most, b.most) * (100 + PERCENT) < PERCENT * (a.least + b.least):
         return
     if a.parts or b.parts:
         split_a = bool(a.parts) and (not b.parts or len(a.rows) >= len(b.rows))
         for part in a.parts if split_a else b.parts:
-            yield from tree_pairs(part, b, sizes, points) if split_a else tree_pairs(a, part, sizes, points)
+            yield from tree_pairs(part, b, cell) if split_a else tree_pairs(a, part, cell)
         return
-    bound = np.minimum(points[a.rows][:, None], points[b.rows][None]).sum(axis=2, dtype=np.int64)
-    i, j = np.nonzero(bound * (100 + PERCENT) >= PERCENT * (sizes[a.rows][:, None] + sizes[b.rows][None]))
+    sizes = cell.sizes[a.rows][:, None] + cell.sizes[b.rows][None]
+    bound = most_shared(cell.points[a.rows][:, None], cell.points[b.rows][None])
+    possible = (bound * (100 + PERCENT) >= PERCENT * sizes) & (cell.component[a.rows][:, None] != cell.component[b.rows][None])
+    share = np.where(possible, -bound / sizes, 1.0)
+    taken = np.zeros_like(possible)
+    for axis, rows in ((1, a.rows), (0, b.rows)):
+        rank = share.argsort(axis=axis, kind="stable").argsort(axis=axis)
+        taken |= possible & (rank < np.expand_dims(cell.wanted[rows], axis))
+    for axis, rows in ((1, a.rows), (0, b.rows)):
+        cell.wanted[rows] = np.maximum(cell.wanted[rows] - possible.sum(axis=axis), 0)
+    i, j = np.nonzero(taken)
     yield a.rows[i], b.rows[j]
 
 
-def _search(rows: pa.Table) -> pa.Table:
-    """Pairs of unconnected classes in each cell that pass the bound."""
+def _search(rows: pa.Table, partners: int) -> pa.Table:
+    """Pairs of unconnected classes in each cell that pass the bound, and whether either may have more partners."""
     rows = rows.sort_by([("cell", "ascending"), ("one", "ascending"), ("other", "ascending")])
     cell, one, other, block, name, part, n = (
         rows[c].to_numpy() for c in ("cell", "one", "other", "block", "name", "component", "n")
     )
-    points = as_points(rows["point"])
+    state = Cell(n, as_points(rows["point"]), part, np.full(len(n), partners))
     changes = (np.diff(cell) != 0) | (np.diff(one) != 0) | (np.diff(other) != 0)
     bounds = [0, *(np.flatnonzero(changes) + 1), len(cell)]
-    found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
+    found: list[np.ndarray] = [np.zeros((0, 3), np.int64)]
     for start, end in zip(bounds[:-1], bounds[1:]):
         mine = np.arange(start, end)
         left, right = mine[block[start:end] == one[start]], mine[block[start:end] == other[start]]
         if not len(left) or not len(right):
             continue
-        for a, b in tree_pairs(build_tree(n, points, left), build_tree(n, points, right), n, points):
-            apart = part[a] != part[b]
-            pair = np.stack([name[a][apart], name[b][apart]], axis=1)
-            found.append(np.unique(np.sort(pair, axis=1), axis=0))
+        pairs = [np.stack(pair, axis=1) for pair in tree_pairs(build_tree(state, left), build_tree(state, right), state)]
+        if pairs:
+            pair = np.concatenate(pairs)
+            more = (state.wanted[pair] == 0).any(axis=1, keepdims=True)
+            found.append(np.unique(np.hstack([np.sort(name[pair], axis=1), more]), axis=0))
     pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more": pairs[:, 2].astype(bool)})
 
 
-def unconnected_pairs(shared: DataFrame, connected: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of classes that meet in a cell, are in different components and may be similar."""
+def unconnected_pairs(
+    shared: DataFrame, connected: DataFrame, classes: DataFrame, partners: int, turn: int, across: bool
+) -> DataFrame:
+    """Pairs (a, b) of classes that meet in a cell, are in different components and may be similar.
+
+    Each class gets up to ``partners`` in a cell; ``more`` says that one of the
+    two may have others.  Large cells are cut into blocks, other ones each
+    ``turn``, which are searched one by one, or also in pairs if ``across`` is set.
+    """
     named = shared.where("size > 2").join(connected.withColumnRenamed("node", "name"), "name", "left")
     placed = named.select("cell", "name", F.coalesce("component", "name").alias("component"))
     mixed = placed.groupBy("cell").agg(
@@ -261,15 +308,45 @@ def unconnected_pairs(shared: DataFrame, connected: DataFrame, classes: DataFram
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     rows = (
         placed.join(mixed.where("low < high"), "cell")
-        .withColumn("block", F.pmod(F.xxhash64("name"), blocks).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("block", F.pmod(F.xxhash64("name", F.lit(turn)), blocks).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)) if across else F.col("block"))
         .select("cell", "name", "component", "block", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
         .join(classes.select("name", "n", "point"), "name")
     )
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     share = F.pmod(F.xxhash64("cell", "one", "other"), F.lit(tasks)).alias("share")
-    found = rows.select("*", share).groupBy("share").applyInArrow(lambda part: _search(part.drop(["share"])), "a long, b long")
-    return found.distinct()
+    found = rows.select("*", share).groupBy("share").applyInArrow(
+        lambda part: _search(part.drop(["share"]), partners), "a long, b long, more boolean"
+    )
+    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
+
+
+def connect(shared: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, component) for all classes that are similar to another one.
+
+    Each turn, every class looks for a few partners outside its component.
+    Similar ones are linked, and components grow together, so that groups of
+    copies need about as many comparisons as they have members.  A class whose
+    partners prove unlike it gets more of them the next turn, until no pair
+    that could be similar is left untested.
+    """
+    to_first = shared.where("name != first").select(F.col("first").alias("a"), F.col("name").alias("b")).distinct()
+    tested = stored(within_bound(to_first, classes))
+    links = stored(similar_pairs(tested, classes, texts))
+    in_blocks = shared.agg(F.max("size")).first()[0] or 0
+    turn, partners = 0, 1
+    while True:
+        across = in_blocks <= BLOCK_ROWS or turn >= BLOCK_TURNS
+        connected = components(links)
+        found = stored(unconnected_pairs(shared, connected, classes, partners, turn, across))
+        new = found.select("a", "b").join(tested, ["a", "b"], "left_anti")
+        if not found.isEmpty():
+            new = stored(new)
+            tested = tested.unionByName(new)
+            links = links.unionByName(stored(similar_pairs(new, classes, texts)))
+        if across and found.where("more").isEmpty():
+            return components(links)
+        turn, partners = turn + 1, partners * MORE_PARTNERS if turn else partners
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -291,10 +368,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     classes = stored(copies.join(points, ["id", "name"]).dropDuplicates(["id", "name"]))
     shared = stored(shared_cells(texts))
 
-    to_first = shared.where("name != first").select(F.col("first").alias("a"), F.col("name").alias("b")).distinct()
-    links = stored(similar_pairs(stored(within_bound(to_first, classes)), classes, texts))
-    rest = stored(unconnected_pairs(shared, components(links), classes))
-    groups = components(links.unionByName(similar_pairs(rest, classes, texts))).withColumnRenamed("node", "name")
+    groups = connect(shared, classes, texts).withColumnRenamed("node", "name")
 
     least = (
         classes.join(groups, "name")
