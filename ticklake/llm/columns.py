@@ -54,11 +54,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a table as one struct, whatever their names."""
+    return F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in docs.columns])
+
+
 def by_id(docs: DataFrame) -> DataFrame:
     """One row per doc_id and text: ``id`` (null ids share one number), ``digest`` of the text and the whole document as ``row``."""
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
     digest = text_digest(F.col("text")).alias("digest")
-    return docs.select(ids, digest, F.struct(*docs.columns).alias("row")).dropDuplicates(["id", "digest"])
+    return docs.select(ids, digest, whole_row(docs).alias("row")).dropDuplicates(["id", "digest"])
 
 
 def bitmap(ids: DataFrame, bits: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.llm.columns import stored, text_digest, whole_text, words
+from ticklake.llm.columns import stored, text_digest, whole_row, whole_text, words
 
 #: Weights dealt to the sources in code-point order, null last, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -132,8 +132,8 @@ def repeat_to_mix(docs: DataFrame) -> DataFrame:
     Every row counts as a document, also where ids repeat or are null.
     """
     # Rows with equal names are equal in all columns, so any of them can stand for the others.
-    name = F.struct("doc_id", text_digest(F.col("text")).alias("digest"), F.xxhash64(*docs.columns).alias("rest"))
-    single = docs.select(name.alias("name"), F.struct(*docs.columns).alias("row")).dropDuplicates(["name"])
+    name = F.struct("doc_id", text_digest(F.col("text")).alias("digest"), F.xxhash64(F.to_json(whole_row(docs))).alias("rest"))
+    single = docs.select(name.alias("name"), whole_row(docs).alias("row")).dropDuplicates(["name"])
     drawn = mix_sources(docs.withColumn("doc_id", name)).where("copies > 0")
     copies = drawn.groupBy(F.col("doc_id").alias("name")).agg(F.sum("copies").cast("int").alias("copies"))
     return single.join(copies, "name").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -44,7 +44,7 @@ BLOCK_ROWS = 4096
 #: So many times blocks are searched one by one, before they are searched in pairs.
 BLOCK_TURNS = 2
 #: By this factor more partners are looked for where the first ones were not similar.
-MORE_PARTNERS = 8
+MORE_PARTNERS = 16
 LEAF = 32
 FREQUENT = np.uint64(1 << 63)
 
@@ -333,20 +333,22 @@ def connect(shared: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFram
     to_first = shared.where("name != first").select(F.col("first").alias("a"), F.col("name").alias("b")).distinct()
     tested = stored(within_bound(to_first, classes))
     links = stored(similar_pairs(tested, classes, texts))
-    in_blocks = shared.agg(F.max("size")).first()[0] or 0
+    largest = shared.agg(F.max("size")).first()[0] or 0
+    connected = components(links)
     turn, partners = 0, 1
     while True:
-        across = in_blocks <= BLOCK_ROWS or turn >= BLOCK_TURNS
-        connected = components(links)
+        across = largest <= BLOCK_ROWS or turn >= BLOCK_TURNS
         found = stored(unconnected_pairs(shared, connected, classes, partners, turn, across))
-        new = found.select("a", "b").join(tested, ["a", "b"], "left_anti")
         if not found.isEmpty():
-            new = stored(new)
+            new = stored(found.select("a", "b").join(tested, ["a", "b"], "left_anti"))
+            similar = stored(similar_pairs(new, classes, texts))
             tested = tested.unionByName(new)
-            links = links.unionByName(stored(similar_pairs(new, classes, texts)))
+            if not similar.isEmpty():
+                links = links.unionByName(similar)
+                connected = components(links)
         if across and found.where("more").isEmpty():
-            return components(links)
-        turn, partners = turn + 1, partners * MORE_PARTNERS if turn else partners
+            return connected
+        turn, partners = turn + 1, partners * MORE_PARTNERS
 
 
 def grouped(docs: DataFrame) -> DataFrame:

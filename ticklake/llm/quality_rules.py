@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.llm.columns import whole_row
 from ticklake.llm.text_statistics import statistics
 
 #: The features that rules may test, as expressions over the statistics.
@@ -173,5 +174,5 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Short documents stay unless a rule rejects them.
     """
     rules = learn_rules(labelled_rows(docs, labels))
-    whole = docs.select("text", F.struct(*docs.columns).alias("row"))
+    whole = docs.select("text", whole_row(docs).alias("row"))
     return statistics(whole, carry="row").where(~repeats_itself() & verdict(rules)).select("row.*")
