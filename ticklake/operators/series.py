@@ -120,3 +120,20 @@ def positions_in_group(
     return out.withColumn("__asc", (F.col("__before") + F.col("__la")).cast("long")).withColumn(
         "__desc", (F.col("__after") + F.col("__ld")).cast("long")
     ).drop("__sub", "__la", "__ld", "__before", "__after")
+
+
+def with_last_known(df: DataFrame, key: str, time_col: str, value_col: str, out_col: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``out_col``: the key's latest non-null ``value_col`` at or before the row, however old.
+
+    Values are carried within time buckets, and from bucket to bucket through
+    a table of one row per key and bucket, so no task holds a whole series.
+    """
+    value, t = F.col(value_col), F.col(time_col)
+    bucketed = with_bucket(df, time_col, bucket_seconds).repartition(key, BUCKET)
+    inside = Window.partitionBy(key, BUCKET).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = bucketed.groupBy(key, BUCKET).agg(F.max_by(value, F.when(value.isNotNull(), t)).alias("__end"))
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(key, BUCKET, F.last("__end", ignorenulls=True).over(earlier).alias("__earlier"))
+    local = bucketed.withColumn("__local", F.last(value, ignorenulls=True).over(inside))
+    known = F.coalesce("__local", "__earlier")
+    return local.join(ends, [key, BUCKET]).withColumn(out_col, known).drop("__local", "__earlier", BUCKET)
