@@ -42,26 +42,6 @@ def _write(df: DataFrame, root: str, name: str) -> None:
     store.write_table(df, table_path(root, name), part, cluster, order)
 
 
-def register_layers(spark: SparkSession, database: str, bronze_location: str, bronze_format: str = "json") -> DataFrame:
-    """Create the namespace, the external bronze table and the staging view if absent.
-
-    Rerunning changes nothing.  The bronze table is declared with the
-    envelope schema over the landed folder, so files landed later are read
-    without registering again.  The staging view is a session view over it.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    options = "OPTIONS (recursiveFileLookup 'true')" if bronze_format == "json" else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {database}.bronze_raw "
-        f"(pair STRING, data STRING, ingestion_time TIMESTAMP) USING {bronze_format} {options} "
-        f"LOCATION '{bronze_location}'"
-    )
-    spark.catalog.refreshTable(f"{database}.bronze_raw")
-    staged = stage_ticks(spark.table(f"{database}.bronze_raw"))
-    staged.createOrReplaceTempView("stg_bronze_raw")
-    return staged
-
-
 def build_gold_tables(spark: SparkSession, silver: DataFrame, root: str) -> dict[str, int]:
     """Write the four gold tables in full from a silver DataFrame."""
     counts = {}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.payload import is_object, one_json_value
 
-RESPONSE_SCHEMA = "struct<error: array<string>, result: map<string, string>>"
+RESPONSE_SCHEMA = "struct<error: array<string>, result: map<string, variant>>"
 
 
 def response_problem(body: Column) -> Column:
@@ -31,7 +31,7 @@ def response_problem(body: Column) -> Column:
 
 def first_result(body: Column) -> Column:
     """JSON text of the first member of ``result`` in the body's text order."""
-    return F.get(F.map_values(F.from_json(body, RESPONSE_SCHEMA).getField("result")), 0)
+    return F.to_json(F.get(F.map_values(F.from_json(body, RESPONSE_SCHEMA).getField("result")), 0))
 
 
 def iso_utc(ts: Column) -> Column:
