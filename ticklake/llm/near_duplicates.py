@@ -268,7 +268,7 @@ def tree_pairs(a: Node, b: Node, cell: Cell) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _search(rows: pa.Table, partners: int) -> pa.Table:
-    """Pairs of unconnected classes in each cell that pass the bound, and whether either may have more partners."""
+    """Pairs of unconnected classes in each cell that pass the bound, and which of the two may have more partners."""
     rows = rows.sort_by([("cell", "ascending"), ("one", "ascending"), ("other", "ascending")])
     cell, one, other, block, name, part, n = (
         rows[c].to_numpy() for c in ("cell", "one", "other", "block", "name", "component", "n")
@@ -276,7 +276,7 @@ def _search(rows: pa.Table, partners: int) -> pa.Table:
     state = Cell(n, as_points(rows["point"]), part, np.full(len(n), partners))
     changes = (np.diff(cell) != 0) | (np.diff(one) != 0) | (np.diff(other) != 0)
     bounds = [0, *(np.flatnonzero(changes) + 1), len(cell)]
-    found: list[np.ndarray] = [np.zeros((0, 3), np.int64)]
+    found: list[np.ndarray] = [np.zeros((0, 4), np.int64)]
     for start, end in zip(bounds[:-1], bounds[1:]):
         mine = np.arange(start, end)
         left, right = mine[block[start:end] == one[start]], mine[block[start:end] == other[start]]
@@ -285,10 +285,10 @@ def _search(rows: pa.Table, partners: int) -> pa.Table:
         pairs = [np.stack(pair, axis=1) for pair in tree_pairs(build_tree(state, left), build_tree(state, right), state)]
         if pairs:
             pair = np.concatenate(pairs)
-            more = (state.wanted[pair] == 0).any(axis=1, keepdims=True)
-            found.append(np.unique(np.hstack([np.sort(name[pair], axis=1), more]), axis=0))
+            pair = np.take_along_axis(pair, name[pair].argsort(axis=1), axis=1)
+            found.append(np.unique(np.hstack([name[pair], state.wanted[pair] == 0]), axis=0))
     pairs = np.unique(np.concatenate(found), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more": pairs[:, 2].astype(bool)})
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more_a": pairs[:, 2].astype(bool), "more_b": pairs[:, 3].astype(bool)})
 
 
 def unconnected_pairs(
@@ -296,8 +296,8 @@ def unconnected_pairs(
 ) -> DataFrame:
     """Pairs (a, b) of classes that meet in a cell, are in different components and may be similar.
 
-    Each class gets up to ``partners`` in a cell; ``more`` says that one of the
-    two may have others.  Large cells are cut into blocks, other ones each
+    Each class gets up to ``partners`` in a cell; ``more_a`` and ``more_b`` say
+    whether it may have others.  Large cells are cut into blocks, other ones each
     ``turn``, which are searched one by one, or also in pairs if ``across`` is set.
     """
     named = shared.where("size > 2").join(connected.withColumnRenamed("node", "name"), "name", "left")
@@ -316,9 +316,9 @@ def unconnected_pairs(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     share = F.pmod(F.xxhash64("cell", "one", "other"), F.lit(tasks)).alias("share")
     found = rows.select("*", share).groupBy("share").applyInArrow(
-        lambda part: _search(part.drop(["share"]), partners), "a long, b long, more boolean"
+        lambda part: _search(part.drop(["share"]), partners), "a long, b long, more_a boolean, more_b boolean"
     )
-    return found.groupBy("a", "b").agg(F.max("more").alias("more"))
+    return found.groupBy("a", "b").agg(F.max("more_a").alias("more_a"), F.max("more_b").alias("more_b"))
 
 
 def connect(shared: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -346,8 +346,13 @@ def connect(shared: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFram
             if not similar.isEmpty():
                 links = links.unionByName(similar)
                 connected = components(links)
-        if across and found.where("more").isEmpty():
-            return connected
+        if across:
+            # Every pair of a class that got all its partners has been tested, so only the others are searched again.
+            left = found.select(F.explode(F.array(F.when(F.col("more_a"), F.col("a")), F.when(F.col("more_b"), F.col("b")))).alias("name"))
+            left = left.where("name is not null").distinct()
+            if left.isEmpty():
+                return connected
+            shared = stored(shared.join(left, "name", "left_semi"))
         turn, partners = turn + 1, partners * MORE_PARTNERS
 
 
