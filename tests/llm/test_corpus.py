@@ -252,6 +252,39 @@ def test_main_text_inside_elements_named_like_furniture(page):
     assert found == text.strip()
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        "<div class='comment-section'>{}</div>",
+        "<div id='comments-area'><p>{}</p></div>",
+        "<div class='ad-container'>{}</div>",
+        "<div class='adContainer'>{}</div>",
+        "<p class='ad'>{}",
+        "<ul><li class='ad'><p>{}</p><li class='ad'>{}</ul>",
+        "<div class='left-sidebar'>{}</div>",
+        "<div class='gdpr-banner'>{}</div>",
+        "<div><span class='ad'>{} <span>{}</span></span></div>",
+    ],
+)
+def test_main_text_leaves_out_named_furniture(extra):
+    """Adverts, notices and comments made up for the test, in the middle of an article."""
+    tree = html_text.train_tree(*(np.array(part, float) for part in zip(*html_text.LABELLED)))
+    extra = extra.replace("{}", "Buy one of these now, said a reader of the page.")
+    page = f"<article><h1>Title</h1><p>First line.</p>{extra}<p>Second <span class='ad'>Buy</span> line.</p><ul><li>One<li>Two</ul></article>"
+    assert html_text.main_text(page, tree) == "Title\n\nFirst line.\n\nSecond line.\n\nOne\n\nTwo"
+
+
+def test_main_text_of_a_short_page_and_of_highlighted_code(spark):
+    tree = html_text.train_tree(*(np.array(part, float) for part in zip(*html_text.LABELLED)))
+    short = "<body><h1>Our new office</h1><p>We moved last week.</p><p>Come and see us.</p></body>"
+    assert html_text.main_text(short, tree) == "Our new office\n\nWe moved last week.\n\nCome and see us."
+    code = "<article><pre><span class='token comment'># adds</span> a + b</pre><p>Open <span class='ad'>end<p>Next</article>"
+    assert html_text.main_text(code, tree) == "# adds a + b\n\nOpen\n\nNext"
+    # The columns' own names may also stand for other columns of the table.
+    none = spark.createDataFrame([], "page_id long, url string, html string, text int, n_chars string")
+    assert html_text.extract_main_texts(none).count() == 0
+
+
 def test_token_ledger_counts_a_repeated_commit_once(spark, docs, tmp_path):
     counts = token_rollup.token_counts(docs, vocabulary_path(), "v1").cache()
     some = counts.where("doc_id % 3 = 0")

@@ -25,22 +25,31 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
     " strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that never have an end tag, and those whose end is often left out.
-UNNESTED = frozenset("br hr img input link meta source wbr area base col embed track p li dt dd tr td th option".split())
+#: Elements that never have an end tag.
+EMPTY = frozenset("br hr img input link meta source wbr area base col embed track option".split())
+#: Elements whose end tag is often left out, with those that the start of one ends in the same list or table.
+ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th"),
+}
+LISTS = frozenset("ul ol menu dl table".split())
 FURNITURE = frozenset("nav footer aside form dialog menu".split())
 ARTICLE = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Furniture elements that may hold teasers or comments marked as articles of their own.
 ASIDE = frozenset("nav footer aside dialog menu".split())
-_FURNITURE_WORD = (
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|widget|cookies?|consent|"
+#: Words in classes, ids and roles of menus, adverts, notices and comments.
+FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|widget|cookies?|consent|gdpr|"
     r"notice|alert|popup|modal|newsletter|subscri\w*|signup|comments?|disqus|respond|replies|footer|masthead|toolbar|"
-    r"share|sharing|social|related|recommended|pagination|complementary|contentinfo|search)"
+    r"share|sharing|social|related|recommended|pagination|complementary|contentinfo|search"
 )
-#: Classes, ids and roles of menus, adverts, notices and comments; all words of a name must fit, as in cookie-notice or site-footer.
-FURNITURE_NAME = re.compile(
-    rf"(?:(?:site|primary|secondary)[_-]+)?{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|posts|articles|links|list|items?|bar|box|body))*", re.I
+#: Words that say where or in what such a thing stands; other words, as in no-sidebar or related-work, give the name another meaning.
+PLACE_WORDS = frozenset(
+    "site page main global primary secondary left right top bottom upper lower sticky fixed floating inline mobile desktop user reader"
+    " posts articles links link list items item bar box body section area container wrapper wrap block panel slot unit thread form"
+    " inner outer overlay message text".split()
 )
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[^\W\d_]+")
 NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 UNQUOTED_END = re.compile(r"""=\s*[^\s"']+$""")
 PARTS = re.compile(
@@ -59,12 +68,14 @@ def is_self_closed(attributes: str) -> bool:
 
 def has_furniture_name(tag: str, attributes: str) -> bool:
     """Whether a class, id or role names furniture; a heading's id only repeats its text."""
-    return any(
-        FURNITURE_NAME.fullmatch(name)
-        for kind, names in NAMES.findall(attributes)
-        if not (tag in HEADINGS and kind.lower() == "id")
-        for name in names.strip("\"'").split()
-    )
+    for kind, names in NAMES.findall(attributes):
+        if tag in HEADINGS and kind.lower() == "id":
+            continue
+        for name in names.strip("\"'").split():
+            others = [word for word in map(str.lower, NAME_WORDS.findall(name)) if word not in PLACE_WORDS]
+            if others and all(map(FURNITURE_WORD.fullmatch, others)):
+                return True
+    return False
 
 
 class Block(NamedTuple):
@@ -109,6 +120,11 @@ LABELLED = [
     ((7, 0.0, 2, 1.0, 55, 0.0, 0, 0), 1),
     ((3, 0.0, 44, 0.0, 60, 0.0, 0, 0), 1),
     ((4, 0.0, 38, 0.0, 27, 0.0, 0, 0), 1),
+    # Short pages: a heading and a few short paragraphs without links around them.
+    ((3, 0.0, 0, 0.0, 6, 0.0, 0, 0), 1),
+    ((6, 0.0, 3, 0.0, 5, 0.0, 0, 0), 1),
+    ((5, 0.0, 6, 0.0, 0, 0.0, 0, 0), 1),
+    ((2, 0.0, 3, 0.0, 4, 0.0, 0, 0), 1),
     ((2, 1.0, 2, 1.0, 2, 1.0, 0, 0), 0),
     ((3, 1.0, 50, 0.0, 2, 1.0, 0, 0), 0),
     ((25, 0.9, 3, 1.0, 40, 0.0, 0, 0), 0),
@@ -116,7 +132,6 @@ LABELLED = [
     ((6, 0.0, 2, 1.0, 0, 0.0, 0, 0), 0),
     ((5, 0.6, 60, 0.0, 4, 0.8, 0, 0), 0),
     ((8, 0.0, 5, 0.9, 4, 0.7, 0, 0), 0),
-    ((2, 0.0, 3, 0.0, 4, 0.0, 0, 0), 0),
 ]
 
 Tree = bool | tuple[int, float, "Tree", "Tree"]
@@ -144,11 +159,16 @@ def train_tree(rows: np.ndarray, labels: np.ndarray) -> Tree:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's text in blocks, white space inside a block turned into single spaces."""
+    """The page's text in blocks, white space inside a block turned into single spaces.
+
+    Furniture inside a line, such as an advert in a span, leaves no text.
+    """
     blocks: list[Block] = []
     open_elements: list[tuple[str, bool, bool]] = []
     texts: list[str] = []
     linked, in_link = 0, False
+    # A hidden element inside a line: its tag, how many of that tag are open, and how many blocks were open around it.
+    hidden, nested, around = "", 0, 0
 
     def finish() -> None:
         nonlocal linked
@@ -159,31 +179,57 @@ def text_blocks(page: str) -> list[Block]:
         texts.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        nonlocal hidden
+        del open_elements[depth:]
+        if depth < around:
+            hidden = ""
+
     for part in PARTS.finditer(page):
         tag = (part["tag"] or "").lower()
         if part["text"]:
-            texts.append(html.unescape(part["text"]))
-            linked += len(texts[-1]) if in_link else 0
-        elif tag == "a":
-            in_link = not part["end"] and not is_self_closed(part["attributes"])
-        elif tag in INLINE:
+            if not hidden:
+                texts.append(html.unescape(part["text"]))
+                linked += len(texts[-1]) if in_link else 0
+            continue
+        if not tag:
+            continue
+        is_start = not part["end"]
+        is_empty = tag in EMPTY or (is_start and is_self_closed(part["attributes"]))
+        if tag == "a":
+            in_link = is_start and not is_empty
+        if tag in INLINE:
             texts.append(" " if tag == "br" else "")
-        elif tag:
-            finish()
-            if tag in UNNESTED or (not part["end"] and is_self_closed(part["attributes"])):
-                continue
-            if part["end"]:
-                depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
-                if depth is not None:
-                    del open_elements[depth:]
-                    in_link = False
-                continue
-            _, in_article, in_furniture = open_elements[-1] if open_elements else ("", False, False)
-            if tag == "main" or (tag == "article" and not any(name in ASIDE or name == "article" for name, *_ in open_elements)):
-                in_furniture = False
-            named = has_furniture_name(tag, part["attributes"])
-            is_furniture = tag in FURNITURE or (tag == "header" and not in_article) or (named and tag not in ("html", "body"))
-            open_elements.append((tag, in_article or tag in ARTICLE, in_furniture or is_furniture))
+            if hidden == tag and not is_empty:
+                nested += 1 if is_start else -1
+                hidden = tag if nested else ""
+            elif is_start and not hidden and not is_empty and has_furniture_name(tag, part["attributes"]):
+                # Highlighted code names its own parts, comments among them.
+                if not any(name == "pre" for name, *_ in open_elements):
+                    hidden, nested, around = tag, 1, len(open_elements)
+            continue
+        finish()
+        if not is_start:
+            depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
+            if depth is not None:
+                close(depth)
+                in_link = in_link and tag in ("p", *ENDS)
+            continue
+        if open_elements and open_elements[-1][0] == "p":
+            close(len(open_elements) - 1)
+        if is_empty:
+            continue
+        if tag in ENDS:
+            inside = max((i + 1 for i, (name, *_) in enumerate(open_elements) if name in LISTS), default=0)
+            ended = next((i for i in range(inside, len(open_elements)) if open_elements[i][0] in ENDS[tag]), None)
+            if ended is not None:
+                close(ended)
+        _, in_article, in_furniture = open_elements[-1] if open_elements else ("", False, False)
+        if tag == "main" or (tag == "article" and not any(name in ASIDE or name == "article" for name, *_ in open_elements)):
+            in_furniture = False
+        named = has_furniture_name(tag, part["attributes"])
+        is_furniture = tag in FURNITURE or (tag == "header" and not in_article) or (named and tag not in ("html", "body"))
+        open_elements.append((tag, in_article or tag in ARTICLE, in_furniture or is_furniture))
     finish()
     return blocks
 
