@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ticklake.llm import (
     bpe,
@@ -300,6 +301,11 @@ def test_token_ledger_counts_a_repeated_commit_once(spark, docs, tmp_path):
     new = counts.withColumn("tokenizer", counts["tokenizer"].substr(1, 1))
     token_rollup.commit(token_rollup.revisions(counts.where("doc_id % 3 != 0"), new), ledger, "c")
     assert {r.tokenizer for r in token_rollup.totals(spark, ledger).collect()} == {"v"}
+    # A commit that was broken off leaves rows of an attempt whose name comes before all others, but no mark.
+    before = sorted(map(tuple, token_rollup.totals(spark, ledger).collect()), key=str)
+    half = spark.read.parquet(f"{ledger}/changes").where("batch_id = 'a'").limit(1).withColumn("attempt", F.lit("0"))
+    half.write.mode("append").parquet(f"{ledger}/changes")
+    assert sorted(map(tuple, token_rollup.totals(spark, ledger).collect()), key=str) == before
 
 
 def test_token_totals_count_all_rows_and_one_of_each_text(spark, tmp_path):

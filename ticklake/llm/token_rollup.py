@@ -3,8 +3,9 @@
 Totals are sums, so a change is a row that adds or takes away: a new document
 adds its tokens, a deleted one takes them away, and a revised count does both.
 A batch of changes is summed to one row per group and appended to a ledger
-under its batch id.  Committing a batch again, say after a lost answer, appends
-the same rows under another attempt; the totals read one attempt of each batch.
+under its batch id.  Once all its rows are in place, a mark declares the attempt
+complete.  Committing a batch again, say after a lost answer, appends the same
+rows under another attempt; the totals read one complete attempt of each batch.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.llm.bpe import encode_text, load_vocabulary
@@ -23,6 +24,7 @@ GROUP = ["source", "lang", "tokenizer"]
 LEDGER_SCHEMA = (
     "source string, lang string, tokenizer string, documents long, tokens long, batch_id string, attempt string"
 )
+MARK_SCHEMA = "batch_id string, attempt string"
 
 
 def token_counts(docs: DataFrame, vocabulary_path: str, tokenizer: str) -> DataFrame:
@@ -65,8 +67,10 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
 def commit(changes: DataFrame, ledger: str, batch_id: str) -> None:
     """Append a batch's summed changes to the ledger folder; committing a batch twice counts once."""
     summed = changes.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    stamped = summed.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)})
-    stamped.write.mode("append").parquet(ledger)
+    stamp = {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
+    summed.withColumns(stamp).write.mode("append").parquet(f"{ledger}/changes")
+    mark = changes.sparkSession.range(0, 1, 1, 1).withColumns(stamp).drop("id")
+    mark.write.mode("append").parquet(f"{ledger}/complete")
 
 
 def totals(spark: SparkSession, ledger: str, batch_ids: list[str] | None = None) -> DataFrame:
@@ -75,10 +79,10 @@ def totals(spark: SparkSession, ledger: str, batch_ids: list[str] | None = None)
     Groups whose documents have all gone are left out.  Null sources and
     languages are groups of their own.
     """
-    rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger}/changes")
+    complete = spark.read.schema(MARK_SCHEMA).parquet(f"{ledger}/complete")
     if batch_ids is not None:
-        rows = rows.where(F.col("batch_id").isin(batch_ids))
-    first = F.min("attempt").over(Window.partitionBy("batch_id"))
-    once = rows.withColumn("first_attempt", first).where("attempt = first_attempt")
+        complete = complete.where(F.col("batch_id").isin(batch_ids))
+    once = rows.join(complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt")), ["batch_id", "attempt"])
     summed = once.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return summed.where("documents != 0 or tokens != 0")
