@@ -9,7 +9,7 @@ import pytest
 
 from ticklake.plans import gold
 from ticklake.plans.silver import silver_prices
-from ticklake.plans.staging import payload_quarantine, stage_ticks
+from ticklake.plans.staging import payload_quarantine, payload_shapes, stage_ticks
 from ticklake.sources.responses import build_envelopes, envelope_message
 
 from tests.builders import at, bronze, payload, ticks
@@ -234,3 +234,13 @@ def test_payload_is_exactly_one_json_value(spark, text, reason):
     assert [r.reason for r in payload_quarantine(rows).collect()] == ([reason] if reason else [])
     if reason == "invalid_json":
         assert stage_ticks(rows).first().price is None
+
+
+def test_payload_shapes(spark):
+    payloads = ['{"c": ["1.5", 2, null], "C ": true}', '{"c": {"x": [1]}}', "{}", '{"c": "[1"}', '{"c": null}', "[1]", '{"c": 1', None]
+    found = payload_shapes(bronze(spark, [("XBTUSD", data, at(12)) for data in payloads])).collect()
+    assert {row.payloads for row in found} == {5}
+    assert {(row.path, row.json_type, row.row_count) for row in found} == {
+        ("c", "array", 1), ("c[0]", "string", 1), ("c[1]", "number", 1), ("c[2]", "null", 1), ("C ", "boolean", 1),
+        ("c", "object", 1), ("c", "string", 1), ("c", "null", 1),
+    }

@@ -112,6 +112,32 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return as_table(staging.payload_quarantine(bronze(spark, folder)), "payload_quarantine")
 
 
+PAYLOAD_SHAPE_PROFILE_SQL = """
+WITH p AS (
+  SELECT CAST(timezone('UTC', ingestion_time) AS DATE) AS event_date, CAST(data AS JSON) AS js FROM (
+    SELECT ingestion_time, CASE WHEN json_valid(data) THEN data END AS data FROM bronze_raw WHERE ingestion_time IS NOT NULL
+  ) WHERE data IS NOT NULL AND json_type(data) = 'OBJECT'
+),
+names AS (SELECT event_date, js, unnest(json_keys(js)) AS name FROM p),
+members AS (SELECT event_date, name, json_extract(js, '$."' || name || '"') AS v FROM names),
+places AS (SELECT event_date, name, v, unnest(range(CAST(json_array_length(v) AS BIGINT))) AS i FROM members WHERE json_type(v) = 'ARRAY'),
+found AS (
+  SELECT event_date, name AS path, json_type(v) AS t FROM members
+  UNION ALL SELECT event_date, name || '[' || i || ']', json_type(json_extract(v, '$[' || i || ']')) FROM places
+)
+SELECT event_date, path,
+  CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
+  count(*) AS row_count, any_value(n) AS payloads
+FROM found JOIN (SELECT event_date, count(*) AS n FROM p GROUP BY event_date) USING (event_date)
+GROUP BY 1, 2, 3"""
+
+
+def payload_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Members and value types in each day's payloads, to notice a changed response format."""
+    return staging.payload_shapes(bronze(spark, folder))
+
+
 DUPLICATE_TICK_REPORT_SQL = with_ctes(STAGED_CTE) + f""",
 versions AS (SELECT {', '.join(STAGED_COLUMNS)}, count(*) AS n FROM staged GROUP BY ALL),
 per_key AS (SELECT pair, ingested_at, event_date, sum(n) AS rows_, count(*) AS versions FROM versions GROUP BY ALL)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.payload import (
@@ -88,6 +88,50 @@ def payload_quarantine(bronze: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
 
 
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant by name."""
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return (
+        F.when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .otherwise("number")
+    )
+
+
+def payload_shapes(bronze: DataFrame) -> DataFrame:
+    """Which members and value types each day's payloads hold, and in how many of them.
+
+    A path is a member's name or, for each element of a member that is an
+    array, the name with its position, as in ``c[0]``.  Only payloads that are
+    one JSON object count; ``payloads`` is their number on that day.
+    """
+
+    def found(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), json_type(value).alias("json_type"))
+
+    def of_member(member: Column) -> Column:
+        name, value = member["key"], member["value"]
+        elements = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array().cast("array<variant>"))
+        inside = F.transform(elements, lambda element, at: found(F.concat(name, F.lit("["), at.cast("string"), F.lit("]")), element))
+        return F.concat(F.array(found(name, value)), inside)
+
+    payloads = bronze.where("data is not null and ingestion_time is not null").select(
+        utc_date(F.col("ingestion_time")).alias("event_date"), F.explode(F.array(one_json_value(F.col("data")))).alias("payload")
+    )
+    members = F.map_entries(F.try_variant_get("payload", "$", "map<string, variant>"))
+    # One entry without a path stands for the payload itself, so that a single pass counts both.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("path"), F.lit("object").alias("json_type")))
+    entries = payloads.where(is_object(F.col("payload"))).select(
+        "event_date", F.explode(F.concat(itself, F.flatten(F.transform(members, of_member)))).alias("entry")
+    )
+    counts = entries.groupBy("event_date", "entry.path", "entry.json_type").agg(F.count("*").alias("row_count"))
+    of_day = F.max(F.when(F.col("path").isNull(), F.col("row_count"))).over(Window.partitionBy("event_date"))
+    return counts.withColumn("payloads", of_day).where("path is not null")
+
+
 def null_profile(staged: DataFrame) -> DataFrame:
     """Null count of every staged column in one pass, with the row total."""
     counts = staged.agg(
