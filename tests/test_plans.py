@@ -7,8 +7,9 @@ import re
 import pytest
 
 from ticklake.jobs import core, reports
-from ticklake.plans import gold
+from ticklake.plans import gold, staging
 
+from tests.builders import at, bronze, payload, ticks
 from tests.compare import data_folder
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"]
@@ -54,3 +55,11 @@ def test_series_windows_are_bucketed(spark, job):
 def test_filters_reach_the_scan(spark):
     plan = _plan(comparison(spark, data_folder("sf0.001")))
     assert "PushedFilters: [IsNotNull(pair), IsNotNull(data), IsNotNull(ingestion_time)" in plan
+
+
+def test_quarantine_reads_each_payload_once(spark):
+    rows = bronze(spark, [("XBTUSD", payload(price="n/a"), at(9)), ("XBTUSD", "[1]", at(10)), ("XBTUSD", "{", at(11)), ("XBTUSD", payload(), at(12))])
+    found = staging.payload_quarantine(rows)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    reasons = {(row.reason, row.field_name) for row in found.collect()}
+    assert reasons == {("bad_number", "c[0]"), ("not_object", None), ("invalid_json", None)}

@@ -35,6 +35,11 @@ def with_event_time(df: DataFrame, time_col: str = "ingestion_time") -> DataFram
     )
 
 
+def once(value: Column) -> Column:
+    """A column from a generator of its own, so that it is worked out once a row; inlined, each use would repeat it."""
+    return F.explode(F.array(value))
+
+
 def bad_field(data: Column) -> Column:
     """Label of the payload's first value that is not a valid number, or null."""
     return first_bad_field(F.from_json(data, PAYLOAD_SCHEMA), one_json_value(data))
@@ -79,13 +84,15 @@ def payload_quarantine(bronze: DataFrame) -> DataFrame:
 
     These rows can be set aside for repair while the rest load strictly.
     """
-    complete = drop_incomplete(bronze)
-    problem = payload_problem(F.col("data"))
-    return complete.select(
-        "pair", "ingestion_time", "landed_at", "data",
-        problem.alias("reason"),
-        F.when(problem == "bad_number", bad_field(F.col("data"))).alias("field_name"),
-    ).filter(F.col("reason").isNotNull())
+    columns = ["pair", "ingestion_time", "landed_at", "data"]
+    read = F.struct(one_json_value(F.col("data")).alias("value"), F.from_json("data", PAYLOAD_SCHEMA).alias("parsed"))
+    complete = drop_incomplete(bronze).select(*columns, once(read).alias("payload"))
+    value = F.col("payload.value")
+    whole = F.when(value.isNull(), F.lit("invalid_json")).when(~is_object(value), F.lit("not_object"))
+    field = F.when(whole.isNull(), first_bad_field(F.col("payload.parsed"), value))
+    found = complete.select(*columns, once(F.struct(whole.alias("whole"), field.alias("field_name"))).alias("found"))
+    reason = F.coalesce("found.whole", F.when(F.col("found.field_name").isNotNull(), F.lit("bad_number")))
+    return found.select(*columns, reason.alias("reason"), "found.field_name").filter(F.col("reason").isNotNull())
 
 
 def json_type(value: Column) -> Column:
