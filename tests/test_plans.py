@@ -63,3 +63,18 @@ def test_quarantine_reads_each_payload_once(spark):
     assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
     reasons = {(row.reason, row.field_name) for row in found.collect()}
     assert reasons == {("bad_number", "c[0]"), ("not_object", None), ("invalid_json", None)}
+
+
+def test_comparison_shuffles_no_matches(spark):
+    series = [ticks(spark, [(at(9, i), 100.0 + i) for i in range(3)], pair) for pair in ("XBTUSD", "ETHUSD", "ADAUSD")]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = gold.comparison_all_pairs(series[0].unionByName(series[1]).unionByName(series[2]))
+        assert "BroadcastHashJoin" in _plan(found)
+        assert sorted((r.pair, r.btc_indexed, r.other_indexed) for r in found.collect()) == [
+            (pair, pytest.approx(100.0 + i), pytest.approx(100.0 + i)) for pair in ("ADAUSD", "ETHUSD") for i in range(3)
+        ]
+    finally:
+        spark.conf.set(setting, before)

@@ -191,7 +191,11 @@ def indexed_comparison(
 
 
 def comparison_all_pairs(silver: DataFrame, left: str = "XBTUSD", tolerance_seconds: int = 30) -> DataFrame:
-    """Every other pair compared with ``left``, bases taken per pair."""
+    """Every other pair compared with ``left``, bases taken per pair.
+
+    The matches outnumber the ticks by far.  So the bases, one row a pair, are
+    sent to them, and no match is shuffled.
+    """
     lt = select_series(silver, left, "__lt", "btc_price")
     rt = silver.filter(F.col("pair") != F.lit(left)).select(
         "pair", F.col("ingested_at").alias("__rt"), F.col("price").alias("other_price")
@@ -200,7 +204,7 @@ def comparison_all_pairs(silver: DataFrame, left: str = "XBTUSD", tolerance_seco
     bases = matched.groupBy("pair").agg(
         F.min_by("btc_price", "__lt").alias("__bl"), F.min_by("other_price", "__rt").alias("__br")
     )
-    return matched.join(bases, "pair").select(
+    return matched.join(F.broadcast(bases), "pair").select(
         "pair",
         F.col("__lt").alias("ingested_at"),
         "btc_price",
