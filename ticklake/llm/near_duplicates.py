@@ -213,56 +213,60 @@ class Node(NamedTuple):
     parts: list[Node]
 
 
-class Cell(NamedTuple):
-    """Rows searched together: set sizes, points and components, and how many partners each row still looks for."""
-
-    sizes: np.ndarray
-    points: np.ndarray
-    component: np.ndarray
-    wanted: np.ndarray
-
-
-def build_tree(cell: Cell, rows: np.ndarray) -> Node:
+def build_tree(sizes: np.ndarray, points: np.ndarray, rows: np.ndarray, component: np.ndarray | None = None) -> Node:
     """An R-tree over some rows, split by the size of the sets and then by the widest coordinate."""
-    mine, sizes = cell.points[rows], cell.sizes[rows]
-    first = cell.component[rows[0]]
-    component = int(first) if (cell.component[rows] == first).all() else None
+    mine, lengths = points[rows], sizes[rows]
+    only = None
+    if component is not None and (component[rows] == component[rows[0]]).all():
+        only = int(component[rows[0]])
     if len(rows) <= LEAF:
-        return Node(int(sizes.min()), mine.max(axis=0), component, rows, [])
+        return Node(int(lengths.min()), mine.max(axis=0), only, rows, [])
     spread = mine.max(axis=0) - mine.min(axis=0)
-    by_size = sizes.max() > 1.1 * sizes.min()
-    order = rows[np.argsort(sizes if by_size else mine[:, spread.argmax()], kind="stable")]
-    parts = [build_tree(cell, half) for half in np.array_split(order, 2)]
-    return Node(min(p.least for p in parts), np.maximum(parts[0].most, parts[1].most), component, rows, parts)
-
-
-def tree_pairs(a: Node, b: Node, cell: Cell) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Partners outside their component for the rows of two trees, no more than each row wants.
-
-    Partners are rows whose bound on the shared shingles is high enough; those
-    with the highest share come first.
+    by_size = lengths.max() > 1.1 * lengths.min()
+    order = rows[np.argsort(lengths if by_size else mine[:, spread.argmax()], kind="stable")]
+    parts = [build_tree(sizes, points, half, component) for half in np.array_split(order, 2)]
+    return Node(min(p.least for p in parts), np.maximum(parts[0].most, parts[1].most), only, rows, parts)
+
+
+def tree_pairs(
+    a: Node,
+    b: Node,
+    sizes: np.ndarray,
+    points: np.ndarray,
+    component: np.ndarray | None = None,
+    wanted: np.ndarray | None = None,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of two trees whose bound on the shared shingles is high enough.
+
+    With ``component``, only rows of different components are partners.  With
+    ``wanted``, how many partners each row still looks for, no row gets more;
+    those with the highest share come first, and the numbers are brought down.
     """
     if a.component is not None and a.component == b.component:
         return
-    if not (cell.wanted[a.rows].any() or cell.wanted[b.rows].any()):
+    if wanted is not None and not (wanted[a.rows].any() or wanted[b.rows].any()):
         return
     if most_shared(a.most, b.most) * (100 + PERCENT) < PERCENT * (a.least + b.least):
         return
     if a.parts or b.parts:
         split_a = bool(a.parts) and (not b.parts or len(a.rows) >= len(b.rows))
         for part in a.parts if split_a else b.parts:
-            yield from tree_pairs(part, b, cell) if split_a else tree_pairs(a, part, cell)
+            yield from tree_pairs(*((part, b) if split_a else (a, part)), sizes, points, component, wanted)
         return
-    sizes = cell.sizes[a.rows][:, None] + cell.sizes[b.rows][None]
-    bound = most_shared(cell.points[a.rows][:, None], cell.points[b.rows][None])
-    possible = (bound * (100 + PERCENT) >= PERCENT * sizes) & (cell.component[a.rows][:, None] != cell.component[b.rows][None])
-    share = np.where(possible, -bound / sizes, 1.0)
-    taken = np.zeros_like(possible)
-    for axis, rows in ((1, a.rows), (0, b.rows)):
-        rank = share.argsort(axis=axis, kind="stable").argsort(axis=axis)
-        taken |= possible & (rank < np.expand_dims(cell.wanted[rows], axis))
-    for axis, rows in ((1, a.rows), (0, b.rows)):
-        cell.wanted[rows] = np.maximum(cell.wanted[rows] - possible.sum(axis=axis), 0)
+    both = sizes[a.rows][:, None] + sizes[b.rows][None]
+    bound = most_shared(points[a.rows][:, None], points[b.rows][None])
+    possible = bound * (100 + PERCENT) >= PERCENT * both
+    if component is not None:
+        possible &= component[a.rows][:, None] != component[b.rows][None]
+    taken = possible
+    if wanted is not None:
+        share = np.where(possible, -bound / both, 1.0)
+        taken = np.zeros_like(possible)
+        for axis, rows in ((1, a.rows), (0, b.rows)):
+            rank = share.argsort(axis=axis, kind="stable").argsort(axis=axis)
+            taken |= possible & (rank < np.expand_dims(wanted[rows], axis))
+        for axis, rows in ((1, a.rows), (0, b.rows)):
+            wanted[rows] = np.maximum(wanted[rows] - possible.sum(axis=axis), 0)
     i, j = np.nonzero(taken)
     yield a.rows[i], b.rows[j]
 
@@ -273,7 +277,7 @@ def _search(rows: pa.Table, partners: int) -> pa.Table:
     cell, one, other, block, name, part, n = (
         rows[c].to_numpy() for c in ("cell", "one", "other", "block", "name", "component", "n")
     )
-    state = Cell(n, as_points(rows["point"]), part, np.full(len(n), partners))
+    points, wanted = as_points(rows["point"]), np.full(len(n), partners)
     changes = (np.diff(cell) != 0) | (np.diff(one) != 0) | (np.diff(other) != 0)
     bounds = [0, *(np.flatnonzero(changes) + 1), len(cell)]
     found: list[np.ndarray] = [np.zeros((0, 4), np.int64)]
@@ -282,11 +286,12 @@ def _search(rows: pa.Table, partners: int) -> pa.Table:
         left, right = mine[block[start:end] == one[start]], mine[block[start:end] == other[start]]
         if not len(left) or not len(right):
             continue
-        pairs = [np.stack(pair, axis=1) for pair in tree_pairs(build_tree(state, left), build_tree(state, right), state)]
+        trees = [build_tree(n, points, side, part) for side in (left, right)]
+        pairs = [np.stack(pair, axis=1) for pair in tree_pairs(*trees, n, points, part, wanted)]
         if pairs:
             pair = np.concatenate(pairs)
             pair = np.take_along_axis(pair, name[pair].argsort(axis=1), axis=1)
-            found.append(np.unique(np.hstack([name[pair], state.wanted[pair] == 0]), axis=0))
+            found.append(np.unique(np.hstack([name[pair], wanted[pair] == 0]), axis=0))
     pairs = np.unique(np.concatenate(found), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "more_a": pairs[:, 2].astype(bool), "more_b": pairs[:, 3].astype(bool)})
 
