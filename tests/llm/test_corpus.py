@@ -218,6 +218,25 @@ def test_repeated_passages(docs, rows, no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_suffixes_are_sorted_only_as_far_as_they_are_compared(monkeypatch):
+    sort, sorts = repeated_passages.stable_order, []
+    monkeypatch.setattr(repeated_passages, "stable_order", lambda *args: sorts.append(1) or sort(*args))
+    width = repeated_passages.WINDOW
+    texts = [b"ab" * 5000, bytes(range(250)), b"x" + b"ab" * 120, bytes(range(1, 250)) + b"y", b"z" * 10]
+    found = repeated_passages.repeated_starts(texts, np.ones(len(texts), np.int64))
+    starts = [text[at : at + width] for text in texts for at in range(len(text))]
+    seen = Counter(start for start in starts if len(start) == width)
+    assert found.tolist() == [seen[start] > 1 for start in starts]
+    assert len(sorts) <= 4 * repeated_passages.SHARDS + width // repeated_passages.BLOCK
+
+
+def test_stable_order_of_keys_too_large_to_pack():
+    keys = np.array([5, 1, 5, 0, 1])
+    for bound in (6, 2**62):
+        order, ordered = repeated_passages.stable_order(keys, bound)
+        assert order.tolist() == [3, 1, 4, 0, 2] and ordered.tolist() == [0, 1, 1, 5, 5]
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav>"

@@ -133,33 +133,50 @@ def _chains(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return symbols, np.where(at - BLOCK >= start, at - BLOCK, last)
 
 
-def sort_suffixes(symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """The suffixes of one shard in order, by doubling the compared length until no more suffixes come apart."""
+def stable_order(keys: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of keys from 0 to below ``bound`` in stable order, and the keys in that order.
+
+    Numbers that hold a key and its place are sorted several times faster than places by their keys.
+    """
+    bits = len(keys).bit_length()
+    if int(bound).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    packed = np.sort((keys << bits) | np.arange(len(keys)))
+    return packed & ((1 << bits) - 1), packed >> bits
+
+
+def sort_suffixes(symbols: np.ndarray, before: np.ndarray, length: int) -> np.ndarray:
+    """The suffixes of one shard in order of their first ``length`` symbols or more, by doubling the compared length."""
     after = np.empty_like(before)
     after[before] = np.arange(len(before))
-    _, rank = np.unique(symbols, return_inverse=True)
-    classes = int(rank.max(initial=-1)) + 1
+    keys, bound, compared = symbols, int(symbols.max(initial=0)) + 1, 1
     while True:
-        pairs = rank * np.int64(classes) + rank[after]
-        values, finer = np.unique(pairs, return_inverse=True)
-        if len(values) == classes:
-            return np.argsort(rank, kind="stable")
-        rank, classes, after = finer, len(values), after[after]
+        order, ordered = stable_order(keys, bound)
+        if compared >= length:
+            return order
+        rank = np.zeros(len(keys), np.int64)
+        rank[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+        classes = int(rank.max(initial=0)) + 1
+        keys, bound = rank * classes + rank[after], classes**2
+        after, compared = after[after], 2 * compared
 
 
 def merge_shards(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Merges Burrows-Wheeler transforms: the shard of each suffix in common order, and where a new prefix begins.
 
-    After each round the suffixes stand in order of one more symbol.
+    After each round the suffixes stand in order of one more symbol, so each
+    shard must be in order of at least ``rounds`` symbols.
     """
     interleave = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
     group = np.zeros(len(interleave), np.int64)
+    joined = np.concatenate(transforms)
+    bound = int(joined.max(initial=0)) + 1
     for _ in range(rounds):
-        symbols = np.empty(len(interleave), np.uint64)
-        for shard, transform in enumerate(transforms):
-            symbols[interleave == shard] = transform
-        order = np.argsort(symbols, kind="stable")
-        symbols, interleave, group = symbols[order], interleave[order], group[order]
+        symbols = np.empty_like(joined)
+        symbols[np.concatenate([np.flatnonzero(interleave == shard) for shard in range(len(transforms))])] = joined
+        order, symbols = stable_order(symbols, bound)
+        interleave, group = interleave[order], group[order]
         begins = (np.diff(symbols) != 0) | (np.diff(group) != 0)
         group = np.concatenate(([0], np.cumsum(begins)))
     return interleave, group
@@ -173,11 +190,12 @@ def repeated_starts(texts: list[bytes], copies: np.ndarray) -> np.ndarray:
     data = np.frombuffer(b"".join(texts), np.uint8)
     offsets = np.cumsum([0, *map(len, texts)])
     symbols, before = _chains(data, offsets)
+    symbols = np.unique(symbols, return_inverse=True)[1]
     cuts = offsets[np.linspace(0, len(texts), SHARDS + 1).astype(int)]
     suffixes, transforms = [], []
     for start, end in zip(cuts[:-1], cuts[1:]):
         mine, previous = symbols[start:end], before[start:end] - start
-        order = sort_suffixes(mine, previous)
+        order = sort_suffixes(mine, previous, WINDOW // BLOCK)
         suffixes.append(order + start)
         transforms.append(mine[previous[order]])
     interleave, group = merge_shards(transforms, WINDOW // BLOCK)
