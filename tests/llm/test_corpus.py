@@ -201,6 +201,22 @@ def test_language_model_learns_every_token_in_context(monkeypatch):
     assert trainer.tokens == sum(map(len, texts))
 
 
+def test_words_are_scored_class_by_class():
+    draw = np.random.default_rng(4)
+    shape = language_model.CLASSES, language_model.CLASS_WORDS
+    weights = {"words": draw.normal(size=(*shape, language_model.HIDDEN)), "word_bias": draw.normal(size=shape)}
+    classes = np.array([3, language_model.CLASSES, 0, 3, language_model.CLASSES + 1, 31])
+    states = draw.normal(size=(len(classes), language_model.HIDDEN))
+    order, parts = language_model.by_class(classes)
+    assert order.tolist() == [2, 0, 3, 5] and [number for number, _ in parts] == [0, 3, 31]
+    found = language_model.word_scores(weights, states[order], classes[order], parts)
+    for row, at in zip(found, order):
+        scores = weights["words"][classes[at]] @ states[at] + weights["word_bias"][classes[at]]
+        assert np.allclose(row, scores - np.log(np.exp(scores).sum()))
+    none, no_parts = language_model.by_class(np.array([language_model.CLASSES]))
+    assert not len(none) and not no_parts
+
+
 def test_repeated_passages(docs, rows, no_docs):
     contents = {row[0]: (row[1] or "").encode() for row in rows}
     width = repeated_passages.WINDOW

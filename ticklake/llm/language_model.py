@@ -133,14 +133,29 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+def by_class(classes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The places of frequent words in order of their class, and which of them belong to each class."""
+    order = np.argsort(classes.astype(np.int8), kind="stable")
+    ends = np.cumsum(np.bincount(classes, minlength=CLASSES)[:CLASSES]).tolist()
+    parts = [(number, slice(a, b)) for number, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+    return order[: ends[-1]], parts
+
+
+def word_scores(w: Weights, states: np.ndarray, classes: np.ndarray, parts: list[tuple[int, slice]]) -> np.ndarray:
+    """Log chances of all words of each state's class; states are in order of class."""
+    scores = np.empty((len(states), CLASS_WORDS), states.dtype)
+    for number, part in parts:
+        np.matmul(states[part], w["words"][number].T, out=scores[part])
+    return _log_softmax(scores + w["word_bias"][classes])
+
+
 def log_chances(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The natural log of each target's chance after its state, for a rare word that of the rare class."""
     classes = class_of(targets)
     found = _log_softmax(states @ w["classes"] + w["class_bias"])[np.arange(len(targets)), classes]
-    for number in range(CLASSES):
-        mine = np.flatnonzero(classes == number)
-        inside = _log_softmax(states[mine] @ w["words"][number].T + w["word_bias"][number])
-        found[mine] += inside[np.arange(len(mine)), targets[mine] % CLASS_WORDS]
+    order, parts = by_class(classes)
+    inside = word_scores(w, states[order], classes[order], parts)
+    found[order] += inside[np.arange(len(order)), targets[order] % CLASS_WORDS]
     return found
 
 
@@ -165,28 +180,33 @@ def gradients(w: Weights, ids: np.ndarray, state: np.ndarray | None = None, real
     off[np.arange(len(targets)), classes] -= 1
     grads["classes"], grads["class_bias"] = h.T @ off, off.sum(axis=0)
     back = off @ w["classes"].T
-    for number in np.unique(classes[classes < CLASSES]):
-        mine = np.flatnonzero(classes == number)
-        off = np.exp(_log_softmax(h[mine] @ w["words"][number].T + w["word_bias"][number]))
-        off[np.arange(len(mine)), targets[mine] % CLASS_WORDS] -= 1
-        grads["words"][number], grads["word_bias"][number] = off.T @ h[mine], off.sum(axis=0)
-        back[mine] += off @ w["words"][number]
+    order, parts = by_class(classes)
+    of_class = h[order]
+    off = np.exp(word_scores(w, of_class, classes[order], parts))
+    off[np.arange(len(order)), targets[order] % CLASS_WORDS] -= 1
+    inside = np.empty_like(of_class)
+    for number, part in parts:
+        grads["words"][number], grads["word_bias"][number] = off[part].T @ of_class[part], off[part].sum(axis=0)
+        np.matmul(off[part], w["words"][number], out=inside[part])
+    back[order] += inside
     outs = np.zeros((len(kept), *now.shape), back.dtype)
     outs[real.T] = back
     before, keep, reset, new, s = map(np.stack, zip(*(needed[1:] for needed in kept)))
-    to_new, to_keep, to_reset = (1 - keep) * (1 - new**2), (before - new) * keep * (1 - keep), s * reset * (1 - reset)
+    to_new, to_keep = (1 - keep) * (1 - new**2), (before - new) * keep * (1 - keep)
+    # Side by side, what the new state's gradient is multiplied by for the reset gate and for the state before.
+    to_others = np.stack((s * reset * (1 - reset), reset), axis=2)
     # Gradients of what the gates and the new state get from the token, and from the state before.
-    d_input, d_state = np.empty((2, len(kept), len(ids), 3 * HIDDEN), now.dtype)
+    d_state = np.empty((len(kept), len(ids), 3, HIDDEN), now.dtype)
+    d_new = np.empty((len(kept), len(ids), HIDDEN), now.dtype)
     later, back_to_state = np.zeros_like(now), w["state"].T
     for at in range(len(kept) - 1, -1, -1):
         d = outs[at] + later
-        d_new = d * to_new[at]
-        d_input[at, :, :HIDDEN] = d * to_keep[at]
-        d_input[at, :, HIDDEN : 2 * HIDDEN] = d_new * to_reset[at]
-        d_input[at, :, 2 * HIDDEN :] = d_new
-        d_state[at] = d_input[at]
-        d_state[at, :, 2 * HIDDEN :] *= reset[at]
-        later = d * keep[at] + d_state[at] @ back_to_state
+        np.multiply(d, to_new[at], out=d_new[at])
+        np.multiply(d, to_keep[at], out=d_state[at, :, 0])
+        np.multiply(d_new[at][:, None], to_others[at], out=d_state[at, :, 1:])
+        later = d * keep[at] + d_state[at].reshape(-1, 3 * HIDDEN) @ back_to_state
+    d_input = d_state.copy()
+    d_input[:, :, 2] = d_new
     grads["state"] = before.reshape(-1, HIDDEN).T @ d_state.reshape(-1, 3 * HIDDEN)
     read = ids[:, :-1].T.ravel()
     order = np.argsort(read, kind="stable")
