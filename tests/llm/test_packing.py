@@ -27,6 +27,15 @@ def texts() -> list[str | None]:
     return found + [" ".join(draw.choice(["red", "Green", "blue,", "zzxqy", "42"]) for _ in range(draw.randint(1, 900))) for _ in range(300)]
 
 
+def test_words_get_the_ids_of_the_tokenizer(path):
+    tokenizer, vocabulary = Tokenizer.from_file(path), packing.Vocabulary(path)
+    # Every character below the composed letters' limit, alone and between letters.
+    odd = [part for code in range(0x260) for part in (chr(code), f"Ab{chr(code)}c1")]
+    for text in [*odd, "They'LL it's 'tis", "İstanbul", "ǅ ª²x", "under_score 10,000.5", "a\x1cb \x1f\x1f", " "]:
+        ids = np.frombuffer(vocabulary.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, path):
     rows = [(n, text, "clash", "clash") for n, text in enumerate(texts())] + [(3, "É é ß", "", ""), (None, "no id", "", "")]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)

@@ -13,6 +13,8 @@ sequence, there is one window more and the division is made anew.
 from __future__ import annotations
 
 import heapq
+import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -43,6 +45,8 @@ CUT_EVERY = 5
 LEAST_CUT = 8
 #: How the vocabulary splits lower-case text before it merges pairs.
 SPLIT_RULE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: The same rule for text in ASCII alone, which is searched twice as fast.
+ASCII_SPLIT_RULE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 #: Letters below this one are in composed form already.
 COMBINING = "\u0250"
 #: Distinct words, and distinct parts of words, whose ids a worker remembers.
@@ -89,11 +93,17 @@ class Vocabulary:
     def _encode_part(self, part: str) -> bytes:
         if not (part.isascii() and part.isprintable()):
             part = self._as_bytes.pre_tokenize_str(part)[0][0]
-        return np.array([token.id for token in self._model.tokenize(part)], ID).tobytes()
+        ids = [token.id for token in self._model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_word(self, word: str) -> bytes:
-        if word and max(word) < COMBINING and "<|" not in word:
-            return b"".join(map(self._parts.__getitem__, SPLIT_RULE.findall(word.lower())))
+        in_ascii = word.isascii()
+        if (in_ascii or max(word) < COMBINING) and "<|" not in word:
+            lower = word.lower()
+            if lower.isalpha():
+                return self._parts[lower]
+            rule = ASCII_SPLIT_RULE if in_ascii else SPLIT_RULE
+            return b"".join(map(self._parts.__getitem__, rule.findall(lower)))
         return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
 
     def encode(self, text: str) -> bytes:
