@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,6 +235,24 @@ def test_repeated_passages(docs, rows, no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_segments_are_searched_for_few_marks_at_a_time(monkeypatch):
+    search, searched = repeated_passages.repeated_starts, []
+    monkeypatch.setattr(repeated_passages, "repeated_starts", lambda texts, n: searched.append(len(texts)) or search(texts, n))
+    width = repeated_passages.WINDOW
+    # Made-up texts: each mark has two different ones that share a stretch.
+    texts, marks = [], []
+    for mark in range(1000):
+        shared = random.Random(mark).randbytes(width)
+        texts += [b"a" + shared, b"b" + shared]
+        marks += [mark, mark]
+    order = random.Random(1).sample(range(len(texts)), len(texts))
+    keys = [b"%d" % i for i in order]
+    rows = {"segment_key": keys, "copies": [1] * len(keys), "segment": [texts[i] for i in order], "id": [marks[i] for i in order]}
+    found = repeated_passages._find_repeats(pa.table(rows)).to_pylist()
+    assert sorted((row["segment_key"], row["first"], row["last"]) for row in found) == sorted((key, 1, width + 1) for key in keys)
+    assert max(searched) <= repeated_passages.SEARCHED_BYTES // width + 2 and sum(searched) == len(texts)
+
+
 def test_suffixes_are_sorted_only_as_far_as_they_are_compared(monkeypatch):
     sort, sorts = repeated_passages.stable_order, []
     monkeypatch.setattr(repeated_passages, "stable_order", lambda *args: sorts.append(1) or sort(*args))

@@ -2,11 +2,11 @@
 
 Every stretch of WINDOW bytes has a mark, the least hash of the short strings
 in it, so equal stretches have equal marks.  Neighbouring stretches with the
-same mark form a segment, and segments meet by mark.  In each task the segments
-are dealt to shards, a Burrows-Wheeler transform is built for each shard, and
-the transforms are merged: starting from one shard after the other, the
-interleave is refined symbol by symbol until suffixes stand in order of their
-first WINDOW bytes.  The refinement also says where neighbours stop being
+same mark form a segment, and segments meet by mark.  Each task takes the
+segments of some marks at a time and deals them to shards.  A Burrows-Wheeler
+transform is built for each shard, and the transforms are merged: starting from
+one shard after the other, the interleave is refined symbol by symbol until
+suffixes stand in order of their first WINDOW bytes.  The refinement also says where neighbours stop being
 equal, which gives the intervals of repeated stretches without sorting the
 suffixes of different shards against each other.
 
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ SHARDS = 2
 #: Bytes of a segment's SHA-256 digest that name it.
 KEY_BYTES = 16
 BITMAP_BITS = 1 << 26
+#: Segments are searched up to about so many bytes together, whose suffixes fit the processor's cache.
+SEARCHED_BYTES = 1 << 16
 SEGMENTS = "id long, doc_id long, text_key long, start long, segment binary"
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -50,8 +53,10 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(from_right[:count], from_left[width - 1 : width - 1 + count])
 
 
-def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Mark, first and last stretch of each run of equal marks, and how often the mark occurs in it.
+def segments(
+    data: np.ndarray, offsets: np.ndarray, counted: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | None]:
+    """Mark, first and last stretch of each run of equal marks, and if ``counted`` how often the mark occurs in it.
 
     No run crosses a text.  A mark that occurs several times in one run may
     belong to stretches that repeat each other.
@@ -62,12 +67,14 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     hashes = mix(span_hashes(data, at, at + MARK_BYTES))
     width = WINDOW - MARK_BYTES + 1
     marks = sliding_least(hashes, width)
-    ends = offsets[np.searchsorted(offsets, np.arange(len(marks)), "right")]
+    ends = np.repeat(offsets[1:], np.diff(offsets))[: len(marks)]
     inside = np.arange(len(marks)) + WINDOW <= ends
-    changes = np.flatnonzero((np.diff(marks) != 0) | (np.diff(ends) != 0) | (np.diff(inside) != 0)) + 1
+    changes = np.flatnonzero((marks[1:] != marks[:-1]) | (ends[1:] != ends[:-1]) | (inside[1:] != inside[:-1])) + 1
     first = np.concatenate(([0], changes))
     last = np.concatenate((changes, [len(marks)])) - 1
     first, last = first[inside[first]], last[inside[first]]
+    if not counted:
+        return marks[first].view(np.int64), first, last, None
 
     # A short string marks some stretch if its hash is the greatest of the marks around it.
     around = ~sliding_least(np.pad(~marks, width - 1, constant_values=np.iinfo(np.uint64).max), width)
@@ -85,7 +92,7 @@ def shared_marks(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
-                marks, _, _, times = segments(data, offsets)
+                marks, _, _, times = segments(data, offsets, counted=True)
                 yield pa.RecordBatch.from_pydict({"id": marks, "n": times.astype(np.int64)})
 
     marks = texts.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -211,6 +218,17 @@ def repeated_starts(texts: list[bytes], copies: np.ndarray) -> np.ndarray:
 
 
 def _find_repeats(rows: pa.Table) -> pa.Table:
+    """The repeated byte ranges of distinct segments, searched for some marks at a time."""
+    rows = rows.sort_by("id").combine_chunks()
+    marks, ends = rows["id"].to_numpy(), np.cumsum(pc.binary_length(rows["segment"]).to_numpy())
+    begins = np.concatenate(([0], np.flatnonzero(np.diff(marks)) + 1))
+    # A mark belongs to the batch in which its first segment begins.
+    batch = np.concatenate(([0], ends))[begins] // SEARCHED_BYTES
+    cuts = [*begins[np.concatenate(([True], np.diff(batch) != 0))], len(marks)]
+    return pa.concat_tables(_repeats_among(rows.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:]))
+
+
+def _repeats_among(rows: pa.Table) -> pa.Table:
     texts, copies = rows["segment"].to_pylist(), rows["copies"].to_numpy()
     offsets = np.cumsum([0, *map(len, texts)])
     edges = np.diff(np.concatenate(([0], repeated_starts(texts, copies).astype(np.int8), [0])))
@@ -236,7 +254,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     share = F.pmod(F.xxhash64("id"), F.lit(tasks)).alias("share")
     schema = "segment_key binary, first long, last long"
     repeats = (
-        distinct.select("segment_key", "copies", "segment", share)
+        distinct.select("segment_key", "copies", "segment", "id", share)
         .groupBy("share")
         .applyInArrow(_find_repeats, schema)
     )
